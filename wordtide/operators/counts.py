@@ -77,24 +77,50 @@ def sessionize(df: DataFrame, key: str | Sequence[str], measures: dict[str, Colu
     keys = _keys(key)
     measures = measures or {"cnt": F.lit(1)}
     names = list(measures)
-    gap = f"{gap_seconds} seconds"
-    local = (df.withColumn("_bucket", window_floor(ts, bucket_seconds))
-             .groupBy(*keys, "_bucket", F.session_window(ts, gap))
-             .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"),
-                  *[F.sum(c).alias(n) for n, c in measures.items()]))
-    w = Window.partitionBy(*keys).orderBy("_s")
+    local = local_sessions(df, keys, measures, ts=ts, gap_seconds=gap_seconds,
+                           bucket_seconds=bucket_seconds)
+    return merge_intervals(local, keys, names, gap_seconds=gap_seconds)
+
+
+def chain_intervals(intervals: DataFrame, keys: Sequence[str], *, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Label time intervals ``[_s, _e]`` of each key with ``_g``, the chain they belong to.
+
+    Intervals ordered by start join the chain while their start is at most
+    ``gap_seconds`` after the latest end seen so far.  The work per key is
+    bounded by its number of intervals, not by its number of events.
+    """
+    w = Window.partitionBy(*keys).orderBy("_s", "_e")
     gap_us = gap_seconds * 1_000_000
-    prev_end = F.lag(F.unix_micros("_e")).over(w)
-    joins = (F.unix_micros("_s") - prev_end) <= F.lit(gap_us)
-    flagged = local.withColumn("_new", F.when(joins, 0).otherwise(1))
-    grouped = flagged.withColumn(
-        "_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (grouped.groupBy(*keys, "_g")
+    reach = F.max(F.unix_micros("_e")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    joins = (F.unix_micros("_s") - reach) <= F.lit(gap_us)
+    flagged = intervals.withColumn("_new", F.when(joins, 0).otherwise(1))
+    return flagged.withColumn(
+        "_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_new")
+
+
+def merge_intervals(intervals: DataFrame, keys: Sequence[str], names: Sequence[str], *,
+                    gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Merge chained intervals into sessions, summing the measures ``names``."""
+    return (chain_intervals(intervals, keys, gap_seconds=gap_seconds)
+            .groupBy(*keys, "_g")
             .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
                  *[F.sum(n).cast("long").alias(n) for n in names])
             .drop("_g"))
 
 
+def local_sessions(df: DataFrame, key: str | Sequence[str], measures: dict[str, Column] | None = None, *,
+                   ts: str = "ts", gap_seconds: int = SESSION_GAP_SECONDS,
+                   bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """Sessions of each key inside each time bucket, as intervals ``_s``, ``_e`` with summed measures."""
+    keys = _keys(key)
+    measures = measures or {"cnt": F.lit(1)}
+    return (df.withColumn("_bucket", window_floor(ts, bucket_seconds))
+            .groupBy(*keys, "_bucket", F.session_window(ts, f"{gap_seconds} seconds"))
+            .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"),
+                 *[F.sum(c).alias(n) for n, c in measures.items()])
+            .select(*keys, "_s", "_e", *measures.keys()))
+
+
 def session_count(words: DataFrame, key: str | Sequence[str] = "word", *,
                   gap_seconds: int = SESSION_GAP_SECONDS, ts: str = "ts") -> DataFrame:
     """Occurrences per key and session: word, session_start, session_end, cnt."""
