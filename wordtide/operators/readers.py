@@ -76,6 +76,17 @@ def requests_of(watch: DataFrame, kind: str) -> DataFrame:
                     "threshold", "range_from", "range_to"))
 
 
+def requests_by_kind(requests: DataFrame, kind: str) -> DataFrame:
+    """Requests (already cleaned by ``requests_of``) of one kind."""
+    return requests.where(F.col("kind") == kind).drop("kind")
+
+
+def all_requests(watch: DataFrame) -> DataFrame:
+    """Every watch request with its kind and the requested word trimmed and lower-cased."""
+    return watch.select("watch_id", "kind", clean_request_word("word").alias("word"),
+                        "threshold", "range_from", "range_to")
+
+
 def requested_words(requests: DataFrame) -> DataFrame:
     return requests.select("word").where(F.col("word").isNotNull()).distinct()
 

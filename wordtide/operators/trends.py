@@ -178,13 +178,14 @@ def window_count_anomalies(windows: DataFrame, train_from: str, score_from: str,
 
 
 def next_window_forecast(windows: DataFrame, day_start: str, min_history: int = 500,
-                         history_minutes: int = 30) -> DataFrame:
+                         history_minutes: int = 15) -> DataFrame:
     """Forecast every minute of the day starting at ``day_start`` for busy words.
 
     Busy words have at least ``min_history`` occurrences before the day.  The
-    forecast for a minute uses only earlier minutes: the mean of the previous
-    ``history_minutes`` minute counts (empty minutes counting 0), pulled toward
-    the previous minute's count when recent minutes are active.
+    forecast for a minute is the median of the previous ``history_minutes``
+    minute counts (empty minutes counting 0): the point forecast that minimizes
+    absolute error when recent minutes are representative.  It uses only
+    earlier minutes.  The dense grid holds one row per busy word and minute.
     """
     d0 = F.lit(day_start).cast("timestamp")
     busy = (windows.where(F.col("window_start") < d0).groupBy("word")
@@ -192,14 +193,14 @@ def next_window_forecast(windows: DataFrame, day_start: str, min_history: int =
     lead = history_minutes
     start_us = F.unix_micros(d0) - F.lit(lead * MINUTE_US)
     grid = busy.select("word", F.explode(F.sequence(F.lit(0), F.lit(1440 + lead - 1))).alias("_m")) \
-        .select("word", F.timestamp_micros(start_us + F.col("_m") * F.lit(MINUTE_US)).alias("window_start"))
+        .select("word", F.timestamp_micros(start_us + F.col("_m").cast("long") * F.lit(MINUTE_US)).alias("window_start"))
     recent = windows.where((F.col("window_start") >= F.timestamp_micros(start_us))
                            & (F.col("window_start") < d0 + F.expr("INTERVAL 1 DAY"))) \
         .select("word", "window_start", "cnt")
     dense = grid.join(recent, ["word", "window_start"], "left").fillna(0, ["cnt"])
-    w = Window.partitionBy("word").orderBy("window_start")
-    mean_prev = F.avg("cnt").over(w.rowsBetween(-history_minutes, -1))
-    med_prev = F.median("cnt").over(w.rowsBetween(-5, -1))
-    predicted = F.greatest(F.lit(0.0), 0.5 * F.coalesce(med_prev, F.lit(0.0)) + 0.5 * F.coalesce(mean_prev, F.lit(0.0)))
-    return (dense.select("word", "window_start", predicted.cast("double").alias("predicted"))
+    w = Window.partitionBy("word").orderBy("window_start").rowsBetween(-history_minutes, -1)
+    previous = F.sort_array(F.collect_list("cnt").over(w))
+    median = F.get(previous, F.floor(F.size(previous) / 2).cast("int"))
+    predicted = F.coalesce(median.cast("double"), F.lit(0.0))
+    return (dense.select("word", "window_start", predicted.alias("predicted"))
             .where(F.col("window_start") >= d0))

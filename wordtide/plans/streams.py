@@ -1,0 +1,154 @@
+"""Streaming jobs over the input topic, run to completion and returned as batch views.
+
+Each job starts its queries with ``availableNow`` (every record present when
+it starts, in as many micro-batches as the source allows) and a fresh folder
+under the shared checkpoint root, waits for them, and returns the live view.
+In production the same queries run with a processing-time trigger and are
+never stopped; the views can be read at any moment.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordtide.operators import readers as rd
+from wordtide.plans.base import LINE_RECORDS, watch
+from wordtide.session import new_folder, prepare
+from wordtide.sources.topic import table_path
+from wordtide.streaming import jobs
+from wordtide.streaming.service import CountingService, latest_by_batch
+
+
+def _service(spark: SparkSession, source: str, folder: str | None, name: str, **kw) -> CountingService:
+    return CountingService(prepare(spark), source, folder or new_folder(spark, name), **kw)
+
+
+def _source(root: str) -> str:
+    return table_path(root, LINE_RECORDS)
+
+
+def word_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The service's main job: totals, windows and sessions kept by three streams; returns totals."""
+    svc = _service(spark, _source(root), folder, "service").start().await_all()
+    return svc.totals_view()
+
+
+def window_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    svc = _service(spark, _source(root), folder, "windows").start(("windows",)).await_all()
+    return svc.windows_view()
+
+
+def session_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    svc = _service(spark, _source(root), folder, "sessions").start(("sessions",)).await_all()
+    return svc.sessions_view()
+
+
+def queryable_count_views(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the service, register its views as ``totals``, ``windows`` and ``sessions``, return all three."""
+    svc = _service(spark, _source(root), folder, "views").start().await_all()
+    svc.register_views()
+    return spark.sql("""
+        SELECT 'total' AS kind, word, CAST(NULL AS TIMESTAMP) AS start, CAST(NULL AS TIMESTAMP) AS `end`, cnt
+        FROM totals
+        UNION ALL SELECT 'window', word, window_start, window_end, cnt FROM windows
+        UNION ALL SELECT 'session', word, session_start, session_end, cnt FROM sessions""")
+
+
+def stream_late_data(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Occurrences counted and dropped per count: totals keep every record, windows and
+    sessions drop those more than one day behind the watermark."""
+    svc = _service(spark, _source(root), folder, "late").start().await_all()
+    total = svc.totals_view().agg(F.sum("cnt").alias("n"))
+    dropped_rows = {name: sum(op.get("numRowsDroppedByWatermark", 0)
+                              for p in q.recentProgress for op in p.get("stateOperators", []))
+                    for name, q in svc.queries.items()}
+    parts = []
+    for kind, view in (("total", svc.totals_view()), ("window", svc.windows_view()),
+                       ("session", svc.sessions_view())):
+        parts.append(view.agg(F.sum("cnt").cast("long").alias("counted"))
+                     .select(F.lit(kind).alias("kind"), F.coalesce("counted", F.lit(0)).alias("counted")))
+    counted = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    drops = spark.createDataFrame([("total", dropped_rows.get("totals", 0)),
+                                   ("window", dropped_rows.get("windows", 0)),
+                                   ("session", dropped_rows.get("sessions", 0))],
+                                  "kind string, rows_dropped_by_watermark long")
+    return (counted.join(total.select(F.col("n").cast("long").alias("all_occurrences")), how="left")
+            .select("kind", "counted", (F.col("all_occurrences") - F.col("counted")).alias("dropped"))
+            .join(drops, "kind"))
+
+
+def stream_total_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Words alerted once each as their running total passes 10, with their final totals."""
+    svc = _service(spark, _source(root), folder, "total-alerts")
+    alerts = jobs.total_alerts_stream(spark, svc.source, svc.folder)
+    svc.start(("totals",))
+    alerts.awaitTermination()
+    svc.await_all()
+    fired = spark.read.parquet(f"{svc.folder}/tables/total_alerts").select("word").distinct()
+    return fired.join(svc.totals_view(), "word").select("word", "cnt")
+
+
+def stream_window_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_folder(spark, "window-alerts")
+    jobs.window_alerts_stream(prepare(spark), _source(root), folder).awaitTermination()
+    log = jobs._read_or_empty(spark, f"{folder}/tables/window_alerts",
+                              "word string, window_start timestamp, window_end timestamp, cnt long, batch_id int")
+    return latest_by_batch(log, ["word", "window_start"]).select("word", "window_start", "window_end", "cnt")
+
+
+def stream_session_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Words whose latest (open or closed) session holds more than 10 occurrences."""
+    svc = _service(spark, _source(root), folder, "session-alerts").start(("sessions",)).await_all()
+    return rd.above(rd.latest_sessions(svc.sessions_view()))
+
+
+def stream_dedupe_records(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_folder(spark, "dedupe")
+    jobs.dedupe_stream(prepare(spark), _source(root), folder).awaitTermination()
+    return spark.read.parquet(f"{folder}/tables/records")
+
+
+def stream_write_words(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_folder(spark, "words")
+    jobs.words_sink_stream(prepare(spark), _source(root), folder).awaitTermination()
+    return spark.read.parquet(f"{folder}/tables/words")
+
+
+def stream_quarantine_bad_records(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The ingest stream's side output of bad records, while the totals stream counts the rest."""
+    svc = _service(spark, _source(root), folder, "quarantine")
+    q = jobs.quarantine_stream(spark, svc.source, svc.folder)
+    svc.start(("totals",))
+    q.awaitTermination()
+    svc.await_all()
+    return spark.read.parquet(f"{svc.folder}/tables/quarantine")
+
+
+def stream_source_totals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_folder(spark, "source-totals")
+    jobs.source_totals_stream(prepare(spark), _source(root), folder).awaitTermination()
+    log = spark.read.parquet(f"{folder}/tables/source_totals")
+    return latest_by_batch(log, ["source"]).select("source", "records", "tokens", "last_seen")
+
+
+def standing_alert_query(spark: SparkSession, root: str, folder: str | None = None,
+                         every: str = "20 seconds", ticks: int = 2) -> DataFrame:
+    """Re-evaluate every watch request over the live views every ``every``; rows of each tick."""
+    svc = _service(spark, _source(root), folder, "standing").start().await_all()
+    out = f"{svc.folder}/tables/standing"
+    jobs.standing_query(spark, svc, rd.all_requests(watch(spark, root)), out, every=every, ticks=ticks)
+    return spark.read.parquet(out)
+
+
+def totals_with_restarts(spark: SparkSession, source: str, folder: str | None = None,
+                         stop_after_batches: tuple[int, ...] = (1, 2), files_per_trigger: int = 1) -> DataFrame:
+    """Count totals over ``source`` with the job stopped and restarted from its checkpoint.
+
+    The stream reads ``files_per_trigger`` files per micro-batch; it is stopped
+    after each number of batches in ``stop_after_batches`` and restarted, then
+    run to the end.  The result equals one uninterrupted run.
+    """
+    svc = _service(spark, source, folder, "restart", files_per_trigger=files_per_trigger)
+    jobs.run_with_restarts(lambda: svc.start_totals(available_now=True), list(stop_after_batches))
+    return svc.totals_view()

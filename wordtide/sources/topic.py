@@ -83,7 +83,20 @@ def read_records_stream(spark: SparkSession, path: str, *, source_format: str =
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.parquet(path)
+    return reader.parquet(as_glob(path))
+
+
+def as_glob(path: str) -> str:
+    """``path`` as a glob that matches only itself.
+
+    The file source treats a plain path as the base folder of a partitioned
+    table, which fails for a single file; a glob is listed instead, so one
+    snapshot file and a folder of snapshot files are followed alike.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
