@@ -38,11 +38,15 @@ def usable(value: str = "value", timestamp: str = "timestamp") -> Column:
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     """One row per record id, carrying only ``columns``.
 
-    Projecting first keeps the de-duplicating shuffle narrow; the partial
-    aggregate drops repeated rows inside each map task before the shuffle.
+    Rows of one record are equal in every column, so ``distinct`` over the id
+    and the carried columns leaves exactly one row per record.  Unlike a
+    de-duplication that picks ``first(value)`` (a sort-based aggregate for
+    binary values), it plans as a hash aggregate, which also drops repeated
+    rows inside each map task before the shuffle.  Projecting first keeps
+    that shuffle narrow.
     """
     keep = [c for c in columns if c not in RECORD_ID]
-    return records.select(*RECORD_ID, *keep).dropDuplicates(RECORD_ID)
+    return records.select(*RECORD_ID, *keep).distinct()
 
 
 def kept_records(records: DataFrame, *columns: str) -> DataFrame:

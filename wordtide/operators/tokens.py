@@ -50,12 +50,27 @@ def tokenize(records: DataFrame, *columns: str) -> DataFrame:
     """
     lt = line_tokens(records, *columns)
     carry = [c for c in lt.columns if c != "tokens"]
-    return lt.select(*carry, F.posexplode("tokens").alias("position", "word")) \
+    return explode_tokens(lt, carry, with_position=True) \
         .select("partition", "offset", "position", "word", "ts",
                 *[c for c in carry if c not in ("partition", "offset", "ts")])
 
 
+def explode_tokens(df: DataFrame, carry: list[str], tokens: str = "tokens",
+                   with_position: bool = False) -> DataFrame:
+    """One row per token.
+
+    The outer form is used on purpose: for an inner explode the optimizer
+    infers a ``size(tokens) > 0`` filter and pushes it below the projection
+    that computes the tokens, which would run the word regex twice per line.
+    Lines without tokens give one null row here, removed right after.
+    """
+    if with_position:
+        out = df.select(*carry, F.posexplode_outer(tokens).alias("position", "word"))
+    else:
+        out = df.select(*carry, F.explode_outer(tokens).alias("word"))
+    return out.where(F.col("word").isNotNull())
+
+
 def words(records: DataFrame) -> DataFrame:
     """The word stream reduced to what counts need: word and ts."""
-    lt = line_tokens(records)
-    return lt.select(F.explode("tokens").alias("word"), "ts")
+    return explode_tokens(line_tokens(records), ["ts"]).select("word", "ts")

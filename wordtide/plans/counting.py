@@ -72,7 +72,7 @@ def _source_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def source_word_totals(spark: SparkSession, root: str) -> DataFrame:
     st = _source_tokens(spark, root)
-    return cnt.running_count(st.select("source", F.explode("tokens").alias("word")),
+    return cnt.running_count(tok.explode_tokens(st, ["source"]),
                              ["source", "word"])
 
 
@@ -93,7 +93,7 @@ def retry_free_word_totals(spark: SparkSession, root: str) -> DataFrame:
     lines = first.select(F.col("timestamp").alias("ts"),
                          F.lower(decode_utf8("value")).alias("line"))
     toks = tok.add_tokens(lines)
-    return cnt.running_count(toks.select(F.explode("tokens").alias("word")))
+    return cnt.running_count(tok.explode_tokens(toks, []))
 
 
 def total_lookup_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:

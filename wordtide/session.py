@@ -12,6 +12,9 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Tokenizing is CPU-bound on little shuffle data: do not merge post-shuffle
+    # partitions below 256 KB (large inputs are far above this anyway).
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Session windows pre-aggregate equal events in each map task before the
     # shuffle, so a frequent word sends one row per distinct time, not per token.

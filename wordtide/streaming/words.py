@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_utf8, lower_line
 from wordtide.operators.records import bad_reason, usable
-from wordtide.operators.tokens import add_tokens
+from wordtide.operators.tokens import add_tokens, explode_tokens
 from wordtide.sources.topic import RECORD_ID
 
 
@@ -41,11 +41,10 @@ def line_stream(records: DataFrame, *columns: str) -> DataFrame:
 
 def word_stream(records: DataFrame) -> DataFrame:
     """(word, ts) for every token occurrence of every kept record."""
-    return line_stream(records).select(F.explode("tokens").alias("word"), "ts")
+    return explode_tokens(line_stream(records), ["ts"]).select("word", "ts")
 
 
 def token_stream(records: DataFrame) -> DataFrame:
     """The tokenized record stream: partition, offset, position, word, ts."""
-    return line_stream(records).select(
-        "partition", "offset", F.posexplode("tokens").alias("position", "word"), "ts") \
+    return explode_tokens(line_stream(records), ["partition", "offset", "ts"], with_position=True) \
         .select("partition", "offset", "position", "word", "ts")
