@@ -84,3 +84,24 @@ def format_bounds(spark: SparkSession, root: str) -> DataFrame:
     kept = rec.kept_records(records(spark, root))
     return kept.select("partition", "offset", F.col("timestamp").alias("ts"),
                        format_time("timestamp").alias("ts_text"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them): holes
+# between consecutive distinct stored offsets of each partition.
+OFFSET_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT topic, "partition", "offset" FROM line_records),
+pairs AS (
+  SELECT "partition", lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS a, "offset" AS b
+  FROM ids)
+SELECT "partition", a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS missing
+FROM pairs WHERE b > a + 1
+"""
+
+# Reference SQL: messages written more than once by a producer.
+PRODUCER_RETRY_DUPLICATES_SQL = """
+SELECT "partition", min("offset") AS first_offset, key, "timestamp", count(*) AS copies,
+       CAST(octet_length(value) AS BIGINT) AS value_bytes
+FROM (SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM line_records)
+GROUP BY topic, "partition", key, value, "timestamp"
+HAVING count(*) > 1
+"""
