@@ -26,7 +26,7 @@ from wordtide.session import prepare
 from wordtide.sources.topic import read_records_stream
 from wordtide.streaming.words import word_stream
 
-# How often the service commits, as the original service's commit interval.
+# How often the service commits its progress when it runs continuously.
 COMMIT_INTERVAL = "10 seconds"
 
 
