@@ -12,6 +12,7 @@ signatures with, and only documents left over are compared with their families.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,41 +27,52 @@ PERCENT = 75                   # of the union that two linked documents share
 ENUMERATED_BAND = 6            # below it, subsets of two out of three parts; from it on, single parts
 PART_LOAD = 2.2                # shingles a part holds in the largest documents of its band
 TRIPLE_LOAD = 3.9              # the same for a group of three parts
+SPARE = 2                      # signatures kept beyond those that differences can spoil, and a few by size
+SIGNATURES_SENT = 1 << 19      # signatures gathered before they are dealt out
+SIGNATURES_MET = 1 << 22       # signatures brought together at a time
 COMMON = 16                    # a signature of more families than this is common
 BLOCK = 256                    # documents compared with as many others in one step
 
 
-def _sum_parts(shingles: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and size of what a sorted shingle set holds in each part; parts are ranges of hashes."""
-    limits = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
-    edges = np.r_[0, np.searchsorted(shingles, limits), len(shingles)]
-    sums = np.r_[np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64)]
-    return sums[edges[1:]] - sums[edges[:-1]], np.diff(edges)
+@lru_cache(maxsize=64)
+def _parts(band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of a band begin in the range of hashes, and a salt for each subset of parts."""
+    top = 2 << band
+    parts = int(top / PART_LOAD) + 1 if band >= ENUMERATED_BAND else 3 * (int(top / TRIPLE_LOAD) + 1)
+    limits = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    return limits, mix(np.arange(1, parts + 1, dtype=np.uint64) + np.uint64(band << 40))
 
 
-def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+def signatures(shingles: np.ndarray, sums: np.ndarray, band: int) -> tuple[np.ndarray, int]:
     """Signatures of a shingle set within a band, and how many a similar set shares at least.
 
-    A similar set differs in a third of the shingles at most.  Each difference
-    spoils one part, or half a group of three.  If more parts hold shingles than
-    can be spoilt, empty subsets are needless and left out.
+    ``sums`` are running sums of the mixed shingles, starting at 0.  A similar
+    set differs in a third of the shingles at most.  Each difference spoils one
+    part, or half a group of three.  If more parts hold shingles than can be
+    spoilt, empty subsets are needless, and so are the last parts beyond a spare.
     """
-    differences, top = len(shingles) // 3, 2 << band
-    if band >= ENUMERATED_BAND:
-        sums, held = _sum_parts(shingles, int(top / PART_LOAD) + 1)
-        usable = held > 0
-        spoilt = differences
-    else:
-        groups = int(top / TRIPLE_LOAD) + 1
-        sums, held = (x.reshape(groups, 3) for x in _sum_parts(shingles, 3 * groups))
-        sums = (sums + np.roll(sums, 1, axis=1)).ravel()
-        held = (held + np.roll(held, 1, axis=1))
-        usable = (held > 0).all(axis=1)
-        held, spoilt = held.ravel(), differences // 2
-    shared = int(usable.sum()) - spoilt
-    subset = np.arange(len(sums), dtype=np.uint64) + np.uint64(band << 40)
-    found = mix(sums ^ mix(subset + np.uint64(1)))
-    return (found[held > 0] if shared > 0 else found), shared
+    limits, salts = _parts(band)
+    edges = np.empty(len(limits) + 2, np.int64)
+    edges[0], edges[-1] = 0, len(shingles)
+    edges[1:-1] = np.searchsorted(shingles, limits)
+    at = sums[edges]
+    found, usable = at[1:] - at[:-1], edges[1:] != edges[:-1]
+    spoilt, width = len(shingles) // 3, 1
+    held = usable
+    if band < ENUMERATED_BAND:      # every two parts out of three
+        found, held = found.reshape(-1, 3), usable.reshape(-1, 3)
+        found, held = (found + found[:, [1, 2, 0]]).ravel(), held | held[:, [1, 2, 0]]
+        usable, held, spoilt, width = held.all(axis=1), held.ravel(), spoilt // 2, 3
+    found = mix(found ^ salts)
+    places = np.flatnonzero(usable)
+    shared = len(places) - spoilt
+    if shared <= 0:
+        return found, shared
+    needless = shared - (SPARE + len(shingles) // 32)
+    if needless > 0:
+        end, shared = width * places[-needless], shared - needless
+        found, held = found[:end], held[:end]
+    return found[held], shared
 
 
 def bands_of(size: int) -> list[int]:
@@ -91,45 +103,85 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([number for _, number in sets], pa.int64())], ["doc_id", "n_shingles", "set"])
 
 
-def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = set()     # copies within a task give their signatures once
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            found = []
-            for shingles in _sets(batch.column(0).slice(start, 1000)):
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([s.tobytes() for s in _sets(batch.column(1))], pa.binary())],
+            ["set", "shingles"])
+
+
+# A signature with the set that has it, the set's band, and how many a similar set shares.
+_ROW = np.dtype([("signature", "<i8"), ("set", "<i8"), ("band", "<i2"), ("shared", "<i2")])
+
+
+def _signature_blocks(buckets: int):
+    """Signatures of all texts, packed by bucket: a row for each would cost more than its content."""
+    def deal(rows: np.ndarray) -> pa.RecordBatch:
+        bucket = (rows["signature"].view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = rows[order]
+        full = np.flatnonzero(np.diff(ends))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(full, pa.int32()), pa.array([rows[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary())],
+            ["bucket", "rows"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, waiting, size = set(), [], 0     # copies within a task give their signatures once
+        for batch in batches:
+            for shingles in _sets(batch.column(0)):
                 number = set_number(shingles)
-                if number in seen:
+                bands = bands_of(len(shingles))
+                if not bands or number in seen:
                     continue
                 seen.add(number)
-                for band in bands_of(len(shingles)):
-                    rows, shared = signatures(shingles, band)
-                    found.append((rows, number, band, shared))
-            counts = [len(f[0]) for f in found]
-            repeat = lambda i, kind: pa.array(np.repeat(np.array([f[i] for f in found], kind), counts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([f[0] for f in found] or [np.empty(0, np.uint64)]).view(np.int64)),
-                 repeat(1, np.int64), repeat(2, np.int16), repeat(3, np.int16)],
-                ["signature", "set", "band", "shared"])
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
+                for band in bands:
+                    found, shared = signatures(shingles, sums, band)
+                    rows = np.empty(len(found), _ROW)
+                    rows["signature"], rows["set"], rows["band"], rows["shared"] = \
+                        found.view(np.int64), number, band, shared
+                    waiting.append(rows)
+                    size += len(rows)
+                if size >= SIGNATURES_SENT:
+                    yield deal(np.concatenate(waiting))
+                    waiting, size = [], 0
+        if waiting:
+            yield deal(np.concatenate(waiting))
+
+    return blocks
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature and set, each set that meets a smaller one, with the first it meets."""
-    last_signature = last_set = centre = centre_shared = None
+    """For each signature, every set but the smallest, with a smaller one that has it too (the centre).
+
+    Only the smallest set of each signature stays in memory between rounds, so a
+    signature may have any number of sets.
+    """
+    def meet(rows: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+        rows = rows[np.lexsort((rows["set"], rows["signature"]))]
+        new = np.ones(len(rows), bool)
+        new[1:] = rows["signature"][1:] != rows["signature"][:-1]
+        centre = rows[new][np.cumsum(new) - 1]
+        later = rows["set"] != centre["set"]
+        later[1:] &= new[1:] | (rows["set"][1:] != rows["set"][:-1])
+        met, centre = rows[later], centre[later]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.ascontiguousarray(x)) for x in (
+                met["signature"], met["set"], met["band"], met["shared"], centre["set"], centre["shared"])],
+            ["signature", "set", "band", "shared", "centre", "centre_shared"]), rows[new]
+
+    waiting, size = [], 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        signature, number, _, shared = (c.to_numpy() for c in batch.columns)
-        new = np.r_[signature[0] != last_signature, signature[1:] != signature[:-1]]
-        repeated = np.r_[number[0] == last_set, number[1:] == number[:-1]] & ~new
-        starts, group = np.flatnonzero(new), np.cumsum(new)
-        first = np.r_[centre or 0, number[starts]][group]
-        first_shared = np.r_[centre_shared or 0, shared[starts]][group]
-        kept = np.flatnonzero(~new & ~repeated & (number != first))
-        yield pa.RecordBatch.from_arrays(
-            [*batch.take(pa.array(kept)).columns, pa.array(first[kept], pa.int64()),
-             pa.array(first_shared[kept], pa.int16())],
-            [*batch.schema.names, "centre", "centre_shared"])
-        last_signature, last_set, centre, centre_shared = signature[-1], number[-1], first[-1], first_shared[-1]
+        for rows in batch.column(1).to_pylist():
+            waiting.append(np.frombuffer(rows, _ROW))
+            size += len(waiting[-1])
+            if size >= SIGNATURES_MET:
+                met, kept = meet(np.concatenate(waiting))
+                yield met
+                waiting, size = [kept], 0
+    if waiting:
+        yield meet(np.concatenate(waiting))[0]
 
 
 def linked(a: int, b: int, common: int) -> bool:
@@ -139,7 +191,9 @@ def linked(a: int, b: int, common: int) -> bool:
 
 def _links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
     """Links between two lists of sets, as few as connect what is linked."""
-    known, place = np.unique(np.concatenate([s for _, s in left]), return_inverse=True)
+    known, place = left[0][1], slice(None)      # each set is sorted and distinct
+    if len(left) > 1:
+        known, place = np.unique(np.concatenate([s for _, s in left]), return_inverse=True)
     sizes = np.array([len(s) for _, s in left])
     starts = np.cumsum(sizes) - sizes
     root = {number: number for number, _ in left + right}
@@ -164,7 +218,7 @@ def _links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each step, from rows (step, side, set, text) sorted by step."""
+    """Links of each step, from rows (step, side, set, shingles) sorted by step."""
     step, sides = None, ([], [])
 
     def finish() -> pa.RecordBatch:
@@ -173,19 +227,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     for batch in batches:
-        numbers = zip(*[batch.column(i).to_pylist() for i in range(3)])
-        for (row_step, side, number), shingles in zip(numbers, _sets(batch.column(3))):
+        for row_step, side, number, shingles in zip(*[c.to_pylist() for c in batch.columns]):
             if row_step != step:
                 yield finish()
                 step, sides = row_step, ([], [])
-            sides[side].append((number, shingles))
+            sides[side].append((number, np.frombuffer(shingles, np.uint64)))
     yield finish()
 
 
-def compare_blocks(left: DataFrame, right: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+def compare_blocks(left: DataFrame, right: DataFrame, shingles: DataFrame, name: str) -> DataFrame:
     """Compare the sets of both sides of every ``step`` exactly; each side is a block of bounded size."""
     rows = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
-    rows = rows.join(texts, "set").select("step", "side", "set", "text")
+    rows = rows.join(shingles, "set").select("step", "side", "set", "shingles")
     return saved(rows.repartition("step").sortWithinPartitions("step")
                  .mapInArrow(_compare, "a long, b long"), name)
 
@@ -268,31 +321,39 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     documents = saved(texts.mapInArrow(_summaries, "doc_id long, n_shingles long, set long"), "shingle-sets")
     sets = documents.where("set <> 0").groupBy("set").agg(F.min("doc_id").alias("first_id"))
 
-    met = saved(texts.select("text")
-                .mapInArrow(_signature_rows, "signature long, set long, band short, shared short")
-                .repartition("signature").sortWithinPartitions("signature", "set")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = saved(texts.select("text").mapInArrow(_signature_blocks(buckets), "bucket int, rows binary")
+                .repartitionById(buckets, "bucket")
                 .mapInArrow(_met, "signature long, set long, band short, shared short, centre long, "
                                   "centre_shared short"), "met")
-    # Each set's parent is the smaller set that it shares most signatures with.
-    parents = (met.groupBy("set", "centre").count().groupBy("set")
-               .agg(F.max(F.struct("count", "centre"))["centre"].alias("root")))
-    tops = met.select(F.col("centre").alias("set")).distinct().join(parents, "set", "left_anti")
-    parents = saved(parents.unionByName(tops.withColumn("root", F.col("set"))), "parents")
-    wanted = parents.join(sets, "set").select("set", "first_id")
-    texts = saved(texts.join(wanted, F.col("doc_id") == F.col("first_id")).dropDuplicates(["set"])
-                  .select("set", "text"), "texts-met")
+    # Each set's parent is the smaller set that it shares most signatures with, if they are many
+    # enough for relatives: over half of what a link needs, for a signature counts for one centre only.
+    parents = (met.groupBy("set", "centre", "band")
+               .agg(F.count("*").alias("n"), F.max(F.greatest("shared", "centre_shared")).alias("least"))
+               .where("2 * n > least").groupBy("set").agg(F.max(F.struct("n", "centre"))["centre"].alias("root")))
+    everyone = met.select("set").unionByName(met.select(F.col("centre").alias("set"))).distinct()
+    parents = saved(everyone.join(parents, "set", "left").select("set", F.coalesce("root", "set").alias("root")),
+                    "parents")
+    members = families(parents.withColumn("joined", F.lit(True))).select("set", F.col("root").alias("family"))
+    pairs = saved(_neighbours(met, members), "neighbours")
+
+    touched = (pairs.select(F.col("a").alias("family")).unionByName(pairs.select(F.col("b").alias("family")))
+               .unionByName(members.where("set <> family").select("family")).distinct())
+    wanted = members.join(touched, "family", "left_semi").join(sets, "set").select("set", "first_id")
+    shingles = saved(texts.join(wanted, F.col("doc_id") == F.col("first_id")).dropDuplicates(["set"])
+                  .select("set", "text").mapInArrow(_shingle_rows, "set long, shingles binary"), "shingles-met")
 
     children = parents.where("set <> root")
     steps = children.join(children.groupBy("root").count(), "root").select(
         "set", "root", F.pmod(F.xxhash64("set"), F.ceil(F.col("count") / BLOCK)).alias("part"))
     steps = steps.withColumn("step", F.xxhash64("root", "part"))
     links = compare_blocks(steps.select("step", F.col("root").alias("set")).distinct(),
-                           steps.select("step", "set"), texts, "links-to-parents")
+                           steps.select("step", "set"), shingles, "links-to-parents")
 
     joined = links.select(F.col("b").alias("set"), F.lit(True).alias("found")).distinct()
     members = families(parents.join(joined, "set", "left").select(
-        "set", "root", (F.col("found").isNotNull() | (F.col("set") == F.col("root"))).alias("joined")))
-    members = members.withColumnRenamed("root", "family")
+        "set", "root", (F.col("found").isNotNull() | (F.col("set") == F.col("root"))).alias("joined"))) \
+        .withColumnRenamed("root", "family").join(touched, "family", "left_semi")
     sizes = members.groupBy("family", "joined").count()
     members = saved(members.join(sizes, ["family", "joined"]).select(
         "set", "family", "joined",
@@ -304,13 +365,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Within a family only those left over are compared; between families, all.
     within = left.join(right, F.col("a") == F.col("b")).where(
         "NOT a_joined AND (b_joined OR a_block <= b_block)")
-    between = _neighbours(met, members).join(left, "a").join(right, "b")
-    steps = within.select("a_block", "b_block").unionByName(between.select("a_block", "b_block")) \
-        .withColumn("step", F.xxhash64("a_block", "b_block"))
+    between = pairs.join(left, "a").join(right, "b")
+    steps = saved(within.select("a_block", "b_block").unionByName(between.select("a_block", "b_block"))
+                  .withColumn("step", F.xxhash64("a_block", "b_block")), "steps")
     more = compare_blocks(
         steps.join(members.select(F.col("block").alias("a_block"), "set"), "a_block").select("step", "set"),
         steps.join(members.select(F.col("block").alias("b_block"), "set"), "b_block").select("step", "set"),
-        texts, "links-left")
+        shingles, "links-left")
 
     named = links.unionByName(more)
     for side in ("a", "b"):
