@@ -248,14 +248,22 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.mapInArrow(decode, encoded.drop("text").withColumn("text", F.lit("")).schema)
 
 
-def encoded_with_check(docs: DataFrame, model_path: str) -> DataFrame:
-    """Encode and decode every text: ``doc_id``, ``n_pieces``, ``ids``, ``round_trip``."""
-    decoded = decode_documents(encode_documents(docs, model_path), model_path)
+def model_file(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary in a folder, which ``TOKENIZER_DIR`` names by default."""
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{MODEL_FILE}"
+
+
+def encode_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every text: ``doc_id``, ``n_pieces``, ``ids``, ``round_trip``.
+
+    ``round_trip`` says whether decoding gave the very text back.
+    """
+    model = model_file(tokenizer_dir)
+    decoded = decode_documents(encode_documents(docs, model), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
                           (F.sha2("text", 256) == F.col("text_sha256")).alias("round_trip"))
 
 
-def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of every document of the corpus; the vocabulary lies in ``TOKENIZER_DIR`` by default."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return encoded_with_check(read_table(spark, root, "documents"), f"{folder}/{MODEL_FILE}")
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of every document of the corpus."""
+    return encode_corpus(read_table(spark, root, "documents"))
