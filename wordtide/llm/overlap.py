@@ -31,7 +31,7 @@ SPARE = 2                      # signatures kept beyond those that differences c
 SIGNATURES_SENT = 1 << 19      # signatures gathered before they are dealt out
 SIGNATURES_MET = 1 << 22       # signatures brought together at a time
 COMMON = 16                    # a signature of more families than this is common
-BLOCK = 256                    # documents compared with as many others in one step
+BLOCK = 1024                   # documents compared with as many others in one step
 
 
 @lru_cache(maxsize=64)
@@ -327,10 +327,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 .mapInArrow(_met, "signature long, set long, band short, shared short, centre long, "
                                   "centre_shared short"), "met")
     # Each set's parent is the smaller set that it shares most signatures with, if they are many
-    # enough for relatives: over half of what a link needs, for a signature counts for one centre only.
+    # enough for relatives: a quarter of what a link needs, for a signature counts for one centre only.
     parents = (met.groupBy("set", "centre", "band")
                .agg(F.count("*").alias("n"), F.max(F.greatest("shared", "centre_shared")).alias("least"))
-               .where("2 * n > least").groupBy("set").agg(F.max(F.struct("n", "centre"))["centre"].alias("root")))
+               .where("4 * n >= least").groupBy("set").agg(F.max(F.struct("n", "centre"))["centre"].alias("root")))
     everyone = met.select("set").unionByName(met.select(F.col("centre").alias("set"))).distinct()
     parents = saved(everyone.join(parents, "set", "left").select("set", F.coalesce("root", "set").alias("root")),
                     "parents")
