@@ -19,10 +19,6 @@ TOTAL_REPORT = "Count for Word {cnt}"
 WINDOW_REPORT = "Windowed Thread Count of '{word}' @ time {start} is {cnt}"
 SESSION_REPORT = "Count of '{word}' @  SessionStartTime : {start} SessionEndTime {end}    {cnt}"
 
-# Above this many distinct requested words, lookups join the full count table
-# instead of filtering the word stream against a broadcast request list.
-BROADCAST_REQUESTS_LIMIT = 100_000
-
 
 def total_report(cnt: Column) -> Column:
     return F.concat(F.lit("Count for Word "), F.coalesce(cnt.cast("string"), F.lit("null")))
@@ -87,27 +83,6 @@ def all_requests(watch: DataFrame) -> DataFrame:
                         "threshold", "range_from", "range_to")
 
 
-def requested_words(requests: DataFrame) -> DataFrame:
-    return requests.select("word").where(F.col("word").isNotNull()).distinct()
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_REQUESTS_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def restrict_words(words: DataFrame, requests: DataFrame) -> DataFrame:
-    """Keep only occurrences of requested words before counting.
-
-    The request list is broadcast only after its size was checked; beyond the
-    limit the word stream is counted whole and joined afterwards.
-    """
-    wanted = requested_words(requests)
-    if fits_broadcast(wanted):
-        return words.join(F.broadcast(wanted), "word", "left_semi")
-    return words
-
-
 def fetch_sessions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """All sessions of each requested word (oldest first when listed per request)."""
     return (requests.where(F.col("word").isNotNull()).select("watch_id", "word")

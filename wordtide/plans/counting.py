@@ -98,7 +98,7 @@ def retry_free_word_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def total_lookup_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "total")
-    totals = cnt.running_count(rd.restrict_words(_words(spark, root), requests))
+    totals = cnt.running_count(_words(spark, root))
     out = rd.total_lookup(totals, requests)
     if report_path is not None:
         rd.write_report(out, report_path, ["watch_id"])
@@ -107,7 +107,7 @@ def total_lookup_monitor(spark: SparkSession, root: str, report_path: str | None
 
 def window_range_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "window")
-    windows = cnt.tumbling_count(rd.restrict_words(_words(spark, root), requests))
+    windows = cnt.tumbling_count(_words(spark, root))
     out = rd.window_range(windows, requests)
     if report_path is not None:
         rd.write_report(out, report_path, ["watch_id", "window_start"])
@@ -116,7 +116,7 @@ def window_range_monitor(spark: SparkSession, root: str, report_path: str | None
 
 def latest_session_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "session")
-    sessions = cnt.session_count(rd.restrict_words(_words(spark, root), requests))
+    sessions = cnt.session_count(_words(spark, root))
     out = rd.latest_session_lookup(sessions, requests)
     if report_path is not None:
         rd.write_report(out, report_path, ["watch_id"])
@@ -125,5 +125,5 @@ def latest_session_monitor(spark: SparkSession, root: str, report_path: str | No
 
 def fetch_word_sessions(spark: SparkSession, root: str) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "session")
-    sessions = cnt.session_count(rd.restrict_words(_words(spark, root), requests))
-    return rd.fetch_sessions(sessions, requests)
+    sessions = cnt.session_count(_words(spark, root))
+    return rd.fetch_sessions(sessions, requests).orderBy("watch_id", "session_start")
