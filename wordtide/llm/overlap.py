@@ -308,6 +308,32 @@ def _neighbours(met: DataFrame, members: DataFrame) -> DataFrame:
             .where("count >= need_a AND count >= need_b").select("a", "b").distinct())
 
 
+def _visits(members: DataFrame, pairs: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the steps that compare sets with whole families.
+
+    A set visits its own family if links do not join it yet; of two neighbouring
+    families, the sets of the smaller one visit the larger.  Visitors go in
+    blocks from part to part of a family, so a part is sent once for each block
+    of visitors, not for each of its neighbours.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("family").alias(side), F.col("size").alias(f"size_{side}")), side)
+    a_visits = F.col("size_a") < F.col("size_b")
+    hosts = pairs.select(F.when(a_visits, F.col("a")).otherwise(F.col("b")).alias("family"),
+                         F.when(a_visits, F.col("b")).otherwise(F.col("a")).alias("host"))
+    visitors = (members.select("family", "set").join(hosts, "family").select(F.col("host").alias("family"), "set")
+                .unionByName(members.where("NOT joined").select("family", "set")))
+    visitors = saved(visitors, "visitors")
+    expected = visitors.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")) \
+        .join(sizes, "family").select("family", "blocks", "parts")
+    visitors = (visitors.join(expected, "family")
+                .withColumn("block", F.pmod(F.xxhash64("set", F.lit("visitor")), F.col("blocks")))
+                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                .withColumn("step", F.xxhash64("family", "part", "block")))
+    hosted = visitors.select("family", "part", "step").distinct().join(members, ["family", "part"])
+    return hosted.select("step", "set"), visitors.select("step", "set")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Group documents that links of at least 75% shingle overlap connect.
 
@@ -354,24 +380,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = families(parents.join(joined, "set", "left").select(
         "set", "root", (F.col("found").isNotNull() | (F.col("set") == F.col("root"))).alias("joined"))) \
         .withColumnRenamed("root", "family").join(touched, "family", "left_semi")
-    sizes = members.groupBy("family", "joined").count()
-    members = saved(members.join(sizes, ["family", "joined"]).select(
-        "set", "family", "joined",
-        F.xxhash64("family", "joined", F.pmod(F.xxhash64("set"), F.ceil(F.col("count") / BLOCK))).alias("block")),
-        "blocks")
-    blocks = members.select("family", "joined", "block").distinct()
-    left = blocks.select(F.col("family").alias("a"), F.col("joined").alias("a_joined"), F.col("block").alias("a_block"))
-    right = blocks.select(F.col("family").alias("b"), F.col("joined").alias("b_joined"), F.col("block").alias("b_block"))
-    # Within a family only those left over are compared; between families, all.
-    within = left.join(right, F.col("a") == F.col("b")).where(
-        "NOT a_joined AND (b_joined OR a_block <= b_block)")
-    between = pairs.join(left, "a").join(right, "b")
-    steps = saved(within.select("a_block", "b_block").unionByName(between.select("a_block", "b_block"))
-                  .withColumn("step", F.xxhash64("a_block", "b_block")), "steps")
-    more = compare_blocks(
-        steps.join(members.select(F.col("block").alias("a_block"), "set"), "a_block").select("step", "set"),
-        steps.join(members.select(F.col("block").alias("b_block"), "set"), "b_block").select("step", "set"),
-        shingles, "links-left")
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("size"))
+    members = saved(members.join(sizes, "family")
+                    .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts"))), "blocks")
+    more = compare_blocks(*_visits(members, pairs, sizes), shingles, "links-left")
 
     named = links.unionByName(more)
     for side in ("a", "b"):
