@@ -137,4 +137,4 @@ def write_report(df: DataFrame, path: str, order: list[str] | None = None) -> No
     out = df.select("report", *(order or []))
     if order:
         out = out.orderBy(*order)
-    out.select("report").write.mode("overwrite").text(path)
+    out.select("report").write.text(path)

@@ -2,15 +2,12 @@
 
 * distinct words: HyperLogLog++ (``approx_count_distinct``), per window or overall;
 * quantiles: Greenwald-Khanna style summaries (``percentile_approx``);
-* heavy hitters: mergeable Misra-Gries summaries, one per task, merged by word;
+* heavy hitters: frequent-items summaries (``approx_top_k``);
 * point totals: a count-min sketch whose cells are counted by a Spark aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,45 +42,22 @@ def quantiles(df: DataFrame, col: str, qs: list[float], names: list[str], by: li
                     *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(names)])
 
 
-# Counters per Misra-Gries summary; the estimate of any word is at most
-# N / (MG_COUNTERS + 1) below its true count.
-MG_COUNTERS = 2000
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch["word"].value_counts()
-            counters = counters.add(counts, fill_value=0) if len(counters) else counts
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        # The task's number of occurrences travels as a row with a null word.
-        yield pd.DataFrame({"word": [None, *counters.index.astype(object)],
-                            "est": [seen, *counters.to_numpy(dtype="int64")]})
-    return summarize
+# Words a frequent-items summary keeps; its error is a small part of N / TRACKED_WORDS.
+TRACKED_WORDS = 10_000
 
 
-def heavy_hitters(words: DataFrame, share: float = 0.01, k: int = MG_COUNTERS) -> DataFrame:
+def heavy_hitters(words: DataFrame, share: float = 0.01, tracked: int = TRACKED_WORDS) -> DataFrame:
     """Words that make up at least ``share`` of all occurrences, with estimated counts.
 
-    Each task keeps a Misra-Gries summary of at most ``k`` counters; summaries
-    are merged by summing per word.  Estimates undercount by at most N/(k+1),
-    so returning every word whose estimate reaches ``share * N - N/(k+1)``
-    includes all true heavy hitters; the reported count adds back half that
-    error bound.  The summaries (at most k + 1 rows per task) are checkpointed
-    so the word stream is read once.
+    At most ``1 / share`` words can; twice as many of the most frequent are
+    looked at.  An estimate may fall short by the summary's error, so words up
+    to a twentieth below the share are returned too.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(k), "word string, est long").checkpoint()
-    n = summaries.where(F.col("word").isNull()).agg(F.sum("est")).scalar()
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("est").alias("est"))
-    slack = n / F.lit(k + 1)
-    return (merged.where(F.col("est") >= n * F.lit(share) - slack)
-            .select("word", (F.col("est") + F.floor(slack / 2)).cast("long").alias("est_cnt")))
+    found = words.agg(F.expr(f"approx_top_k(word, {int(2 / share)}, {tracked})").alias("top"),
+                      F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.inline("top"))
+            .where(F.col("count") >= F.col("n") * F.lit(0.95 * share))
+            .select(F.col("item").alias("word"), F.col("count").alias("est_cnt")))
 
 
 # Count-min sketch shape: error at most N * e / width with probability

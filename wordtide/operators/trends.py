@@ -107,13 +107,33 @@ def window_distinct_words(tokens: DataFrame, seconds: int = 60) -> DataFrame:
                     "words", "tokens", "records"))
 
 
+def phrases(lines: DataFrame) -> DataFrame:
+    """Occurrences of every two tokens that follow each other in a line's ``tokens``."""
+    pairs = F.greatest(F.size("tokens") - 1, F.lit(0))
+    both = F.arrays_zip(F.slice("tokens", F.lit(1), pairs).alias("word"),
+                        F.slice("tokens", F.lit(2), pairs).alias("next_word"))
+    return (lines.select(F.explode_outer(both).alias("p")).where(F.col("p").isNotNull())
+            .groupBy(F.col("p")["word"].alias("word"), F.col("p")["next_word"].alias("next_word"))
+            .agg(F.count("*").alias("cnt")))
+
+
+def phrase_lift(phrases: DataFrame) -> DataFrame:
+    """Add ``lift``: occurrences over those expected if words followed each other by chance."""
+    firsts = phrases.groupBy("word").agg(F.sum("cnt").alias("_first"))
+    seconds = phrases.groupBy("next_word").agg(F.sum("cnt").alias("_second"))
+    everything = phrases.agg(F.sum("cnt").cast("double")).scalar()
+    lift = F.col("cnt") * everything / (F.col("_first").cast("double") * F.col("_second"))
+    return (phrases.join(firsts, "word").join(seconds, "next_word")
+            .select("word", "next_word", "cnt", lift.alias("lift")))
+
+
 # Decay of the trend score: weight 0.5 per ``HALF_LIFE_SECONDS``.
 HALF_LIFE_SECONDS = 600
 # Scores are summed in blocks anchored at the block start, so exponents stay
-# small; contributions from more than TREND_LOOKBACK_BLOCKS blocks back have
-# decayed below 2^-144 and vanish in double precision.
+# small.  A block is 36 half-lives long: even a total of 2^63 from more than 32
+# blocks back is below 2^-1074, the smallest number a double can hold.
 TREND_BLOCK_SECONDS = 6 * 3600
-TREND_LOOKBACK_BLOCKS = 4
+TREND_REACH_BLOCKS = 32
 
 
 def word_trend_ewma(windows: DataFrame) -> DataFrame:
@@ -133,15 +153,12 @@ def word_trend_ewma(windows: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_local", F.sum("_v").over(in_block))
     blocks = rows.groupBy("word", "_blk").agg(F.sum("_v").alias("_tot"))
-    wb = Window.partitionBy("word").orderBy("_blk")
-    carry = F.lit(0.0)
-    for d in range(1, TREND_LOOKBACK_BLOCKS + 1):
-        prev_blk, prev_tot = F.lag("_blk", d).over(wb), F.lag("_tot", d).over(wb)
-        dist = (F.col("_blk") - prev_blk) * F.lit(b / h)
-        term = F.when(prev_blk.isNotNull() & (F.col("_blk") - prev_blk <= TREND_LOOKBACK_BLOCKS),
-                      prev_tot * F.pow(F.lit(2.0), -dist)).otherwise(F.lit(0.0))
-        carry = carry + term
-    carried = blocks.select("word", "_blk", carry.alias("_carry"))
+    earlier = Window.partitionBy("word").orderBy("_blk").rangeBetween(-TREND_REACH_BLOCKS, -1)
+    carry = F.aggregate(
+        "_earlier", F.lit(0.0),
+        lambda total, e: total + e["_tot"] * F.pow(F.lit(2.0), (e["_blk"] - F.col("_blk")) * F.lit(b / h)))
+    carried = (blocks.withColumn("_earlier", F.collect_list(F.struct("_blk", "_tot")).over(earlier))
+               .select("word", "_blk", carry.alias("_carry")))
     scored = rows.join(carried, ["word", "_blk"])
     score = (F.col("_local") + F.col("_carry")) * F.pow(F.lit(2.0), -F.col("_off"))
     return scored.select("word", "window_start", "cnt", score.alias("score"))
@@ -156,7 +173,6 @@ def window_count_anomalies(windows: DataFrame, train_from: str, score_from: str,
     and ``cnt > m + sigmas * s`` is decided in exact arithmetic.
     """
     t0, t1 = F.lit(train_from).cast("timestamp"), F.lit(score_from).cast("timestamp")
-    n_minutes = F.lit(None)
     train = windows.where((F.col("window_start") >= t0) & (F.col("window_start") < t1))
     stats = train.groupBy("word").agg(F.sum("cnt").cast("decimal(38,0)").alias("S"),
                                       F.sum(F.col("cnt") * F.col("cnt")).cast("decimal(38,0)").alias("Q"))

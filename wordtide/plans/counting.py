@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_utf8
-from wordtide.functions.time import utc_day, window_floor
 from wordtide.operators import counts as cnt
 from wordtide.operators import readers as rd
 from wordtide.operators import records as rec
 from wordtide.operators import tokens as tok
 from wordtide.plans.base import records, watch
-from wordtide.session import new_folder
+from wordtide.session import new_folder, stored
+
+# Inactivity gaps compared when choosing one, in seconds.
+SESSION_GAPS = (10, 20, 60)
 
 
 def _words(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +58,56 @@ def session_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return rd.session_alert_history(word_session_counts(spark, root))
 
 
+def _reported(rows: DataFrame, order: list[str], report_path: str | None) -> DataFrame:
+    """Write the report lines as text, in order, and return the rows.
+
+    Without a path the lines go to a fresh folder under the shared root.
+    """
+    rows = stored(rows, "reported")
+    rd.write_report(rows, report_path or new_folder(rows.sparkSession, "report"), order)
+    return rows
+
+
 def all_sessions(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     """Every session with its report line and alert flag; report lines go to a text sink."""
     out = rd.with_session_report(word_session_counts(spark, root))
-    if report_path is not None:
-        rd.write_report(out, report_path, ["word", "session_start"])
-    return out
+    return _reported(out, ["word", "session_start"], report_path)
+
+
+def session_gap_sensitivity(spark: SparkSession, root: str, gaps: tuple[int, ...] = SESSION_GAPS) -> DataFrame:
+    """How sessions and their alerts change with the inactivity gap, one row per gap.
+
+    Sessions of the shortest gap are built once; longer gaps only chain them further.
+    """
+    shortest = cnt.local_sessions(_words(spark, root), "word", gap_seconds=min(gaps))
+    every = shortest.withColumn("gap_seconds", F.explode(F.array(*[F.lit(g) for g in gaps])))
+    sessions = cnt.merge_intervals(every, ["gap_seconds", "word"], ["cnt"], gap_seconds=F.col("gap_seconds"))
+    length = F.unix_millis("session_end") - F.unix_millis("session_start")
+    words = sessions.groupBy("gap_seconds", "word").agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("cnt") == 1).alias("single"),
+        F.max("cnt").alias("max_cnt"), F.max(length).alias("longest_ms"),
+        F.max_by("cnt", "session_start").alias("latest"))
+    found = words.groupBy("gap_seconds").agg(
+        F.sum("sessions").alias("sessions"), F.sum("single").alias("single_sessions"),
+        F.max("max_cnt").alias("max_cnt"), F.max("longest_ms").alias("longest_ms"),
+        F.count_if(rd.alert(F.col("latest"))).alias("alert_words"))
+    return (spark.createDataFrame([(g,) for g in gaps], "gap_seconds int").join(found, "gap_seconds", "left")
+            .fillna(0, ["sessions", "single_sessions", "alert_words"]))
+
+
+def session_alert_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The sources whose lines pushed a word's latest session above the threshold.
+
+    Occurrences are counted per source and time before they meet the sessions,
+    so a frequent word sends few rows.
+    """
+    occurrences = (tok.tokenize(records(spark, root), "key")
+                   .groupBy("word", "key", "ts", "partition", "offset").agg(F.count("*").alias("cnt"))
+                   .groupBy("word", "key", "ts").agg(F.count("*").alias("records"), F.sum("cnt").alias("cnt")))
+    return (occurrences.join(session_alerts(spark, root).drop("cnt"), "word")
+            .where(F.col("ts").between(F.col("session_start"), F.col("session_end")))
+            .groupBy("word", decode_utf8("key").alias("source"), "session_start")
+            .agg(F.sum("records").alias("records"), F.sum("cnt").alias("cnt")))
 
 
 def _source_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -100,27 +146,21 @@ def total_lookup_monitor(spark: SparkSession, root: str, report_path: str | None
     requests = rd.requests_of(watch(spark, root), "total")
     totals = cnt.running_count(_words(spark, root))
     out = rd.total_lookup(totals, requests)
-    if report_path is not None:
-        rd.write_report(out, report_path, ["watch_id"])
-    return out
+    return _reported(out, ["watch_id"], report_path)
 
 
 def window_range_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "window")
     windows = cnt.tumbling_count(_words(spark, root))
     out = rd.window_range(windows, requests)
-    if report_path is not None:
-        rd.write_report(out, report_path, ["watch_id", "window_start"])
-    return out
+    return _reported(out, ["watch_id", "window_start"], report_path)
 
 
 def latest_session_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "session")
     sessions = cnt.session_count(_words(spark, root))
     out = rd.latest_session_lookup(sessions, requests)
-    if report_path is not None:
-        rd.write_report(out, report_path, ["watch_id"])
-    return out
+    return _reported(out, ["watch_id"], report_path)
 
 
 def fetch_word_sessions(spark: SparkSession, root: str) -> DataFrame:

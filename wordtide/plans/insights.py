@@ -12,6 +12,7 @@ from wordtide.operators import sketches as sk
 from wordtide.operators import tokens as tok
 from wordtide.operators import trends as tr
 from wordtide.plans.base import records, watch
+from wordtide.session import stored
 
 # Training and scoring periods of the anomaly job, and the forecast day.
 TRAIN_FROM = "2026-04-06 00:00:00"
@@ -51,16 +52,26 @@ def window_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     return tr.window_distinct_words(tok.tokenize(records(spark, root)))
 
 
+def phrase_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Two-word phrases, and how much more often than chance their words meet."""
+    return tr.phrase_lift(stored(tr.phrases(tok.split_lines(records(spark, root), keep_empty=False)), "phrases"))
+
+
+def _window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Window counts for jobs that look at them more than once, so the topic is read only once."""
+    return stored(cnt.tumbling_count(_words(spark, root)), "window-counts")
+
+
 def word_trend_ewma(spark: SparkSession, root: str) -> DataFrame:
-    return tr.word_trend_ewma(cnt.tumbling_count(_words(spark, root)))
+    return tr.word_trend_ewma(_window_counts(spark, root))
 
 
 def window_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return tr.window_count_anomalies(cnt.tumbling_count(_words(spark, root)), TRAIN_FROM, SCORE_FROM)
+    return tr.window_count_anomalies(_window_counts(spark, root), TRAIN_FROM, SCORE_FROM)
 
 
 def next_window_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return tr.next_window_forecast(cnt.tumbling_count(_words(spark, root)), FORECAST_DAY)
+    return tr.next_window_forecast(_window_counts(spark, root), FORECAST_DAY)
 
 
 def approx_distinct_words_per_window(spark: SparkSession, root: str) -> DataFrame:

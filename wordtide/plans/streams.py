@@ -57,25 +57,15 @@ def queryable_count_views(spark: SparkSession, root: str, folder: str | None = N
 
 def stream_late_data(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Occurrences counted and dropped per count: totals keep every record, windows and
-    sessions drop those more than one day behind the watermark."""
+    sessions drop those more than one day behind the watermark.  Both figures come from
+    the stored counts, so they hold after restarts and runs of any length."""
     svc = _service(spark, _source(root), folder, "late").start().await_all()
-    total = svc.totals_view().agg(F.sum("cnt").alias("n"))
-    dropped_rows = {name: sum(op.get("numRowsDroppedByWatermark", 0)
-                              for p in q.recentProgress for op in p.get("stateOperators", []))
-                    for name, q in svc.queries.items()}
-    parts = []
-    for kind, view in (("total", svc.totals_view()), ("window", svc.windows_view()),
-                       ("session", svc.sessions_view())):
-        parts.append(view.agg(F.sum("cnt").cast("long").alias("counted"))
-                     .select(F.lit(kind).alias("kind"), F.coalesce("counted", F.lit(0)).alias("counted")))
-    counted = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    drops = spark.createDataFrame([("total", dropped_rows.get("totals", 0)),
-                                   ("window", dropped_rows.get("windows", 0)),
-                                   ("session", dropped_rows.get("sessions", 0))],
-                                  "kind string, rows_dropped_by_watermark long")
-    return (counted.join(total.select(F.col("n").cast("long").alias("all_occurrences")), how="left")
-            .select("kind", "counted", (F.col("all_occurrences") - F.col("counted")).alias("dropped"))
-            .join(drops, "kind"))
+    everything = svc.totals_view().agg(F.sum("cnt")).scalar()
+    counted = [view.agg(F.lit(kind).alias("kind"), F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("counted"))
+               for kind, view in (("total", svc.totals_view()), ("window", svc.windows_view()),
+                                  ("session", svc.sessions_view()))]
+    return (counted[0].unionByName(counted[1]).unionByName(counted[2])
+            .withColumn("dropped", F.coalesce(everything, F.lit(0)) - F.col("counted")))
 
 
 def stream_total_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

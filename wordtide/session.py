@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC rendering of times, adaptive query
 # execution for runtime re-planning, skew splitting and partition coalescing.
@@ -19,6 +19,9 @@ JOB_SETTINGS = {
     # Session windows pre-aggregate equal events in each map task before the
     # shuffle, so a frequent word sends one row per distinct time, not per token.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Streaming state (counts and seen record ids) may outgrow an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -49,3 +52,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/wordtide/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once to a fresh table under the shared root and read it from there."""
+    folder = new_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

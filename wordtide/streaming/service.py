@@ -46,11 +46,14 @@ class CountingService:
     retention: str = RETENTION
     files_per_trigger: int | None = None
     interval: str = COMMIT_INTERVAL
+    source_format: str = "parquet"     # or "kafka", with ``source`` as the topic
+    options: dict[str, str] | None = None
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def _words(self) -> DataFrame:
         prepare(self.spark)
-        records = read_records_stream(self.spark, self.source, files_per_trigger=self.files_per_trigger)
+        records = read_records_stream(self.spark, self.source, source_format=self.source_format,
+                                      files_per_trigger=self.files_per_trigger, options=self.options)
         return word_stream(records)
 
     def _checkpoint(self, name: str) -> str:
