@@ -78,6 +78,13 @@ def test_similar_documents_equal_brute_force(docs, rows, empty):
     assert overlap.similar_documents(empty).count() == 0
 
 
+def test_texts_of_a_million_words_are_compared(spark):
+    words = [f"{i:x}" for i in range(1_060_000)]      # their sets share more signatures than 16 bits hold
+    texts = [" ".join(words), " ".join(words[:-9]), "a text of its own here"]
+    got = overlap.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_fingerprints_follow_the_next_document(docs, rows, empty):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(docs).collect()}
     texts = [text or "" for _, text, *_ in rows]

@@ -111,7 +111,7 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 # A signature with the set that has it, the set's band, and how many a similar set shares.
-_ROW = np.dtype([("signature", "<i8"), ("set", "<i8"), ("band", "<i2"), ("shared", "<i2")])
+_ROW = np.dtype([("signature", "<i8"), ("set", "<i8"), ("band", "<i2"), ("shared", "<i4")])
 
 
 def _signature_blocks(buckets: int):
@@ -350,8 +350,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = saved(texts.select("text").mapInArrow(_signature_blocks(buckets), "bucket int, rows binary")
                 .repartitionById(buckets, "bucket")
-                .mapInArrow(_met, "signature long, set long, band short, shared short, centre long, "
-                                  "centre_shared short"), "met")
+                .mapInArrow(_met, "signature long, set long, band short, shared int, centre long, "
+                                  "centre_shared int"), "met")
     # Each set's parent is the smaller set that it shares most signatures with, if they are many
     # enough for relatives: a quarter of what a link needs, for a signature counts for one centre only.
     parents = (met.groupBy("set", "centre", "band")
