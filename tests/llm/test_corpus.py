@@ -190,6 +190,19 @@ def test_words_that_reveal_an_entity_are_marked(spark, empty):
     assert personal.find_personal_data(empty).count() == 0
 
 
+def test_revealing_words_are_found_and_marked_all_over_the_text(spark):
+    filler = text_of(7, 90)
+    # Made-up people: a staff number and a double name, far from the address and more than once.
+    texts = [f"QX-4471 {filler} {i} jo@x.org {filler} (Smith-O'Hara), {filler} qx-4471" for i in range(3)]
+    texts += [filler] * 40 + ["qx-4471 alone"]
+    got = personal.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    row = {r["doc_id"]: r["spans"] for r in got.collect()}
+    for i in range(3):
+        marked = [texts[i][int(a):int(b)] for kind, a, b in (s.split(":") for s in row[i].split(","))]
+        assert marked == ["QX-4471", "jo@x.org", "Smith-O'Hara", "qx-4471"]
+    assert not any(row[i] for i in range(3, len(texts)))
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, data_dir, empty):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").withColumnRenamed("quality", "good")

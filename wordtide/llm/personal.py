@@ -1,14 +1,15 @@
-"""Personal data in documents, and the words around it that would give it away.
+"""Personal data in documents, and the words beside it that would give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  A word
 can reveal such an entity even where the entity itself is removed: how much so
-is estimated from how often the two occur together in the corpus.  Words that
-disclose too much are marked as well.
+is estimated from how many texts of the corpus hold both.  Words that disclose
+too much are marked as well, wherever they stand in a text with the entity.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,11 +27,10 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[REMOVED]"}
 
-CONTEXT_WORDS = 5        # words on each side of an entity that may reveal it
-CONTEXT_CHARS = 200      # and no farther away than this
 TRIMMED = ".,;:!?()[]\"'"
 LEAST_TOGETHER = 2       # texts in which a word and an entity must meet
 DISCLOSURE = 0.5         # share of an entity's information that a word may carry
+TERMS_COUNTED = 1 << 18  # different words that a task counts before it hands them on
 _WORD = re.compile(WORD_PATTERN)
 
 Span = tuple[int, int, str]
@@ -81,18 +81,32 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def context(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, int]]:
-    """Entity, word, start and end for the words near each entity; only words of letters count."""
+def without_entities(text: str, spans: list[Span]) -> str:
+    """The text with spaces in place of the entities, so that all else keeps its place."""
+    out, done = [], 0
     for start, end, _ in spans:
-        before = text[max(0, start - CONTEXT_CHARS):start]
-        near = [(m, start - len(before)) for m in _WORD.finditer(before)][-CONTEXT_WORDS:]
-        after = text[end:end + CONTEXT_CHARS]
-        near += [(m, end) for m in _WORD.finditer(after)][:CONTEXT_WORDS]
-        for m, offset in near:
-            word = m[0].strip(TRIMMED)
-            if word.isalpha():
-                at = offset + m.start() + m[0].find(word)
-                yield text[start:end].lower(), word.lower(), at, at + len(word)
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join(out) + text[done:]
+
+
+def terms_of(text: str) -> set[str]:
+    """The different words outside the entities, in lower case and without punctuation around them."""
+    words = set(_WORD.findall(without_entities(text, find_entities(text))))
+    return {word.strip(TRIMMED).lower() for word in words} - {""}
+
+
+def places_of(terms: set[str], text: str) -> list[Span]:
+    """Every place outside the entities where one of the terms stands."""
+    found = []
+    for m in _WORD.finditer(without_entities(text, find_entities(text))):
+        word = m[0].strip(TRIMMED)
+        if word.lower() in terms:
+            at = m.start() + m[0].find(word)
+            found.append((at, at + len(word), "term"))
+    return found
 
 
 def replace_spans(text: str, spans: list[Span]) -> str:
@@ -105,48 +119,81 @@ def replace_spans(text: str, spans: list[Span]) -> str:
     return "".join(out) + text[end:]
 
 
-def revealing_words(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``word`` where the word discloses too much of the entity.
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.int64())], ["term", "uses"])
+
+    uses = Counter()
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            uses.update(terms_of(text))
+            if len(uses) >= TERMS_COUNTED:
+                yield counted()
+                uses.clear()
+    yield counted()
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = [list(terms_of(text)) for text in batch.column(3).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array(terms, pa.list_(pa.string()))], ["copy_of", "copies", "entities", "terms"])
+
+
+def _mark_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = [written(places_of(set(terms), text)).split(",")
+                  for terms, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(places, pa.list_(pa.string()))], ["copy_of", "terms"])
 
-    ``near`` has ``entity``, ``word`` and ``copy_of`` (a hash of the text) for each
-    word near an entity.  An entity's information is -log2 of its share of the
-    corpus; what a word discloses is their pointwise mutual information.  Word
-    counts cover every text of ``docs``; copies of one text show no link between
-    a word and an entity.
+
+def revealing_terms(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The terms (``copy_of``, ``term``) of each text that disclose too much of an entity in it.
+
+    ``texts`` has each different text with entities once: ``copy_of`` (its hash),
+    ``text``, ``entities`` and ``copies``, the documents that have it.  An entity's
+    information is -log2 of its share of the documents; what a term discloses is
+    their pointwise mutual information.  Copies of one text show no link between
+    a term and an entity, so entities of a single text need no terms.
     """
-    together = (near.groupBy("entity", "word")
-                .agg(F.count("*").alias("together"), F.count_distinct("copy_of").alias("texts"))
+    held = texts.select("copy_of", "copies", F.explode("entities").alias("entity"))
+    entities = saved(held.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+                     .where(F.col("texts") >= LEAST_TOGETHER).drop("texts"), "shared-entities")
+    shared = held.join(entities, "entity").groupBy("copy_of").agg(F.collect_list("entity").alias("shared"))
+    listed = saved(texts.join(shared, "copy_of").select("copy_of", "copies", "shared", "text").mapInArrow(
+        _list_terms, "copy_of long, copies long, entities array<string>, terms array<string>"), "terms-beside")
+    beside = (listed.select("copy_of", "copies", "terms", F.explode("entities").alias("entity"))
+              .select("copy_of", "copies", "entity", F.explode("terms").alias("term")))
+    together = (beside.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
                 .where(F.col("texts") >= LEAST_TOGETHER))
-    words = (docs.select(F.explode(F.split(F.lower(text_or_empty()), r"\s")).alias("word"))
-             .select(F.btrim("word", F.lit(TRIMMED)).alias("word")).groupBy("word").agg(F.count("*").alias("uses")))
-    words = saved(words, "word-uses")
-    entities = near.groupBy("entity").agg(F.count("*").alias("near_entity"))
-    total = words.agg(F.sum("uses").alias("all_uses"))
-    rated = together.join(words, "word").join(entities, "entity").crossJoin(F.broadcast(total))   # one row
-    information = F.log2(F.col("all_uses") / F.col("near_entity"))
-    disclosed = F.log2(F.col("together") * F.col("all_uses") / (F.col("uses") * F.col("near_entity")))
-    return rated.where(disclosed > DISCLOSURE * information).select("entity", "word")
-
-
-_FOUND = "doc_id long, copy_of long, {}, base string, near array<struct<entity string, word string, start int, stop int>>" \
+    uses = (docs.select(text_or_empty()).mapInArrow(_count_terms, "term string, uses long")
+            .groupBy("term").agg(F.sum("uses").alias("uses")))
+    everything = F.lit(docs.count())
+    information = F.log2(everything / F.col("with_entity"))
+    disclosed = F.log2(F.col("together") * everything / (F.col("uses") * F.col("with_entity")))
+    revealing = saved(together.join(uses, "term").join(entities, "entity")
+                      .where(disclosed > DISCLOSURE * information).select("entity", "term"), "revealing-terms")
+    return beside.join(revealing, ["entity", "term"]).select("copy_of", "term")
+
+
+_FOUND = "doc_id long, copy_of long, {}, base string, entities array<string>, text string" \
     .format(", ".join(f"n_{kind} long" for kind in KINDS[:-1]))
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    near_type = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()),
-                                    ("start", pa.int32()), ("stop", pa.int32())]))
     for batch in batches:
-        counts, bases, near = {kind: [] for kind in KINDS[:-1]}, [], []
-        for text in batch.column(2).to_pylist():
-            spans = find_entities(text)
-            for kind, each in counts.items():
-                each.append(sum(s[2] == kind for s in spans))
-            bases.append(written(spans))
-            near.append([dict(zip(("entity", "word", "start", "stop"), c)) for c in context(text, spans)])
+        texts = batch.column(2).to_pylist()
+        spans = [find_entities(text) for text in texts]
+        counts = {f"n_{kind}": pa.array([sum(s[2] == kind for s in each) for each in spans], pa.int64())
+                  for kind in KINDS[:-1]}
+        entities = [sorted({text[start:end].lower() for start, end, _ in each}) for text, each in zip(texts, spans)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *[pa.array(c, pa.int64()) for c in counts.values()],
-             pa.array(bases, pa.string()), pa.array(near, near_type)],
-            ["doc_id", "copy_of", *[f"n_{kind}" for kind in counts], "base", "near"])
+            [batch.column(0), batch.column(1), *counts.values(), pa.array(map(written, spans), pa.string()),
+             pa.array(entities, pa.list_(pa.string())),
+             pa.array([text if each else None for text, each in zip(texts, spans)], pa.string())],
+            ["doc_id", "copy_of", *counts, "base", "entities", "text"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -160,9 +207,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     found = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text), text)
                   .mapInArrow(_find, _FOUND), "personal-data")
-    near = found.where(F.size("near") > 0).select("copy_of", F.explode("near").alias("n")).select("copy_of", "n.*")
-    terms = (near.join(revealing_words(near, docs), ["entity", "word"]).groupBy("copy_of")
-             .agg(F.collect_set(F.concat_ws(":", F.lit("term"), "start", "stop")).alias("terms")))
+    texts = saved(found.where(F.size("entities") > 0).groupBy("copy_of").agg(
+        F.first("text").alias("text"), F.first("entities").alias("entities"), F.count("*").alias("copies")),
+        "texts-with-entities")
+    terms = (revealing_terms(texts, docs).groupBy("copy_of").agg(F.collect_set("term").alias("terms"))
+             .join(texts.select("copy_of", "text"), "copy_of")
+             .mapInArrow(_mark_terms, "copy_of long, terms array<string>"))
     spans = F.filter(F.concat(F.split("base", ","), F.coalesce("terms", F.array().cast("array<string>"))),
                      lambda span: span != "")
     kinds = F.array(*[F.lit(kind) for kind in KINDS])
