@@ -97,6 +97,21 @@ def test_fingerprints_follow_the_next_document(docs, rows, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_near_copies_meet_beside_a_smaller_document_unlike_them(spark):
+    def near(text, i):      # 200 words, the last ones its own
+        return " ".join(text.split(" ")[:-3] + [f"end{i}", "of", "it"])
+
+    # Many texts on one template that are not alike, and near copies of some of them.
+    template = text_of(5, 140)
+    bases = [f"{template} {text_of(100 + i, 60)}" for i in range(40)]
+    texts = bases + [near(text, i) for i, text in enumerate(bases)] + [bases[0], "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    exact = {r["doc_id"]: r["component_id"] for r in overlap.similar_documents(table).collect()}
+    got = {r["doc_id"]: r["near_id"] for r in fingerprints.near_copies(table).collect()}
+    assert got == {i: root for i, root in exact.items() if i != root}
+    assert got == {40 + i: i for i in range(40)} | {80: 0}
+
+
 def test_shards_have_gapless_slots_and_grow_into_the_new_one_only(spark, docs, empty):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
     got = sharding.shard_documents(many).collect()

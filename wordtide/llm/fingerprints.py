@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.tables import read_table, text_or_empty
+from wordtide.llm.overlap import BLOCK, compare_blocks, components, set_number, shingle_rows, visits
+from wordtide.llm.tables import read_table, saved, text_or_empty
 from wordtide.llm.words import mix, shingle_sets
 
 PERMUTATIONS = 128
 BANDS = 32                     # of four rows each: pairs at 0.75 meet in some band, 99.999% of them
-LIKENESS = 0.75
-_HEX_DIGITS = 4                # 16 bits of each minimum are kept
 _random = np.random.default_rng(128)
 _FACTORS = _random.integers(0, 1 << 31, (PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, (PERMUTATIONS, 1), dtype=np.uint32)
@@ -123,32 +122,66 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                  "edited_fingerprint string, near_edited double, near_next double")
 
 
-def near_copies(prints: DataFrame) -> DataFrame:
-    """Link fingerprints (``doc_id``, ``fingerprint``) that share a band and are alike.
+def _set_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [(set_number(s), signature(s).tobytes())
+                for s in shingle_sets(batch.column(2).cast(pa.binary()).to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array([number for number, _ in sets], pa.int64()),
+             pa.array([prints for _, prints in sets], pa.binary())], ["doc_id", "text_hash", "set", "fingerprint"])
 
-    Equal fingerprints collapse first.  In each band every fingerprint is
-    compared with the smallest document of its bucket only, so a bucket of any
-    size costs one comparison for each member.  Returns ``doc_id``, the smallest
-    ``near_id`` it is like, and the estimated ``likeness``.
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """Connect documents whose fingerprints share a band and whose shingle sets are alike.
+
+    Fingerprints only propose; the Jaccard similarity of the shingles decides.
+    Equal sets collapse first.  Every set of a bucket is compared with the
+    bucket's smallest, and those unlike it with all the others, block by block.
+    Returns ``doc_id`` and ``near_id``, the smallest id that links lead to, for
+    all but that document itself.  A text without words has no near copies.
     """
-    same = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("near_id"))
-    copies = (prints.join(same, "fingerprint").where("doc_id <> near_id")
-              .select("doc_id", "near_id", F.lit(1.0).alias("likeness")))
-    digits = PERMUTATIONS * _HEX_DIGITS // BANDS
-    banded = same.select("near_id", "fingerprint", F.posexplode(F.array(
-        *[F.substring("fingerprint", 1 + i * digits, digits) for i in range(BANDS)])).alias("band", "part"))
-    buckets = banded.groupBy("band", "part").agg(
-        F.min_by(F.struct("near_id", "fingerprint"), "near_id").alias("centre"), F.count("*").alias("n"))
-    met = (banded.join(buckets.where("n > 1"), ["band", "part"]).where("near_id <> centre.near_id")
-           .select(F.col("near_id").alias("doc_id"), "fingerprint", "centre").distinct())
-    equal = sum((F.substring("fingerprint", 1 + i, _HEX_DIGITS)
-                 == F.substring("centre.fingerprint", 1 + i, _HEX_DIGITS)).cast("int")
-                for i in range(0, PERMUTATIONS * _HEX_DIGITS, _HEX_DIGITS))
-    near = (met.select("doc_id", F.col("centre.near_id").alias("near_id"),
-                       (equal / PERMUTATIONS).alias("likeness"))
-            .where(F.col("likeness") >= LIKENESS)
-            .groupBy("doc_id").agg(F.min_by(F.struct("near_id", "likeness"), "near_id").alias("near")))
-    return copies.unionByName(near.select("doc_id", "near.near_id", "near.likeness"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")) \
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    documents = saved(texts.mapInArrow(_set_prints, "doc_id long, text_hash long, set long, fingerprint binary"),
+                      "fingerprints").where("set <> 0")
+    # One row stands for each set: ids may be missing or name several texts.
+    one = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    sets = saved(documents.groupBy("set").agg(F.min(one).alias("one"), F.min("fingerprint").alias("fingerprint")), "sets")
+
+    size = 2 * PERMUTATIONS // BANDS
+    banded = sets.select("set", F.posexplode(F.array(
+        *[F.substring("fingerprint", 1 + i * size, size) for i in range(BANDS)])).alias("band", "part"))
+    banded = banded.select("set", F.xxhash64("band", "part").alias("family"))
+    # Buckets of several bands often have the same members; one of them will do.
+    buckets = (banded.groupBy("family").agg(F.min("set").alias("centre"), F.count("*").alias("size"),
+                                            F.bit_xor(F.xxhash64("set")).alias("members"))
+               .where("size > 1").groupBy("centre", "size", "members").agg(F.min("family").alias("family"))
+               .withColumn("parts", F.ceil(F.col("size") / BLOCK)))
+    members = saved(banded.join(buckets.drop("members"), "family")
+                    .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts"))), "buckets")
+    met = members.select("set").distinct().join(sets, "set").select("set", "one.doc_id", "one.text_hash")
+    shingles = saved(texts.join(met.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}),
+                                F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+                     .dropDuplicates(["set"]).select("set", "text")
+                     .mapInArrow(shingle_rows, "set long, shingles binary"), "shingles-met")
+
+    steps = members.where("set <> centre").select(
+        F.xxhash64("centre", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("step"), "centre", "set").distinct()
+    links = compare_blocks(steps.select("step", F.col("centre").alias("set")).distinct(),
+                           steps.select("step", "set").distinct(), shingles, "links-to-centres")
+    joined = links.select(F.col("a").alias("centre"), F.col("b").alias("set"), F.lit(True).alias("found")).distinct()
+    members = saved(members.join(joined, ["centre", "set"], "left").withColumn(
+        "joined", F.col("found").isNotNull() | (F.col("set") == F.col("centre"))), "joined")
+    sizes = members.select("family", "size", "parts").distinct()
+    nothing = docs.sparkSession.createDataFrame([], "a long, b long")     # buckets meet within themselves only
+    more = compare_blocks(*visits(members.select("family", "set", "part", "joined"), nothing, sizes),
+                          shingles, "links-left")
+
+    roots = components(links.unionByName(more))
+    named = documents.join(roots, F.col("set") == F.col("node"), "left") \
+        .select("doc_id", F.coalesce("root", "set").alias("root"))
+    least = named.groupBy("root").agg(F.min("doc_id").alias("near_id"))
+    return named.join(least, "root").where("doc_id <> near_id").select("doc_id", "near_id")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -103,7 +103,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([number for _, number in sets], pa.int64())], ["doc_id", "n_shingles", "set"])
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([s.tobytes() for s in _sets(batch.column(1))], pa.binary())],
@@ -308,7 +308,7 @@ def _neighbours(met: DataFrame, members: DataFrame) -> DataFrame:
             .where("count >= need_a AND count >= need_b").select("a", "b").distinct())
 
 
-def _visits(members: DataFrame, pairs: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def visits(members: DataFrame, pairs: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides of the steps that compare sets with whole families.
 
     A set visits its own family if links do not join it yet; of two neighbouring
@@ -367,7 +367,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .unionByName(members.where("set <> family").select("family")).distinct())
     wanted = members.join(touched, "family", "left_semi").join(sets, "set").select("set", "first_id")
     shingles = saved(texts.join(wanted, F.col("doc_id") == F.col("first_id")).dropDuplicates(["set"])
-                  .select("set", "text").mapInArrow(_shingle_rows, "set long, shingles binary"), "shingles-met")
+                  .select("set", "text").mapInArrow(shingle_rows, "set long, shingles binary"), "shingles-met")
 
     children = parents.where("set <> root")
     steps = children.join(children.groupBy("root").count(), "root").select(
@@ -383,7 +383,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("size"))
     members = saved(members.join(sizes, "family")
                     .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts"))), "blocks")
-    more = compare_blocks(*_visits(members, pairs, sizes), shingles, "links-left")
+    more = compare_blocks(*visits(members, pairs, sizes), shingles, "links-left")
 
     named = links.unionByName(more)
     for side in ("a", "b"):
