@@ -218,6 +218,18 @@ def test_revealing_words_are_found_and_marked_all_over_the_text(spark):
     assert not any(row[i] for i in range(3, len(texts)))
 
 
+def test_copies_of_one_text_do_not_crowd_out_the_others(spark):
+    # Made-up texts: plain sentences, and noise of signs and capitals.
+    good = [". ".join(" ".join(text_of(50 * i + j, 8).translate(str.maketrans("0123456789", "aeioulnrst")).split())
+                      for j in range(6)) + "." for i in range(200)]
+    bad = [" ".join(f"#{w.upper()}$%" for w in text_of(i, 40).split()) for i in range(200)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "doc_id long, text string")
+    first = table.orderBy(F.xxhash64(F.col("text").cast("binary"))).first()["text"]
+    copied = spark.range(1000, 1000 + quality.TRAINING_DOCS).select(F.col("id").alias("doc_id"), F.lit(first).alias("text"))
+    kept = {r["doc_id"]: r["kept"] for r in quality.score_quality(table.unionByName(copied)).collect()}
+    assert all(kept[i] for i in range(200)) and not any(kept[i] for i in range(200, 400))
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, data_dir, empty):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").withColumnRenamed("quality", "good")

@@ -19,7 +19,7 @@ from wordtide.llm.words import word_hashes
 
 GOOD, BAD, ABSTAIN = 1, 0, 2
 FEATURES = 1024             # hashed pairs of bytes
-TRAINING_DOCS = 4000        # documents that the scorer learns from; votes are counted over all
+TRAINING_DOCS = 4000        # different texts that the scorer learns from; votes are counted over all
 GOOD_FROM = 0.5
 
 # Measures of a text, with limits: up to the first it is good, from the second on bad; None never votes so.
@@ -116,6 +116,14 @@ def fit_scorer(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
     return weights
 
 
+def training_texts(texts: DataFrame) -> list[bytes]:
+    """A repeatable random sample of different texts (binary ``text``), however often each occurs."""
+    drawn = texts.select(F.xxhash64("text").alias("draw"), "text")
+    last = drawn.select("draw").distinct().orderBy("draw").limit(TRAINING_DOCS).agg(F.max("draw")).head()[0]
+    sample = drawn.where(F.col("draw") <= F.lit(last)).groupBy("draw").agg(F.min("text").alias("text"))
+    return [bytes(r["text"]) for r in sample.orderBy("draw").collect()]
+
+
 def score_quality(docs: DataFrame) -> DataFrame:
     """Quality of every text: ``doc_id``, ``quality`` (0 to 1) and ``kept`` (0.5 or more).
 
@@ -135,7 +143,7 @@ def score_quality(docs: DataFrame) -> DataFrame:
     patterns = texts.select("text").mapInArrow(count, "pattern long, n long").groupBy("pattern").sum("n").collect()
     believe = beliefs(np.array([r[0] for r in patterns], np.int64), np.array([r[1] for r in patterns], float))
 
-    sample = [bytes(r["text"]) for r in texts.orderBy(F.xxhash64("text"), "doc_id").limit(TRAINING_DOCS).collect()]
+    sample = training_texts(texts)
     weights = fit_scorer(hashed_pairs(sample), believe(pattern(votes(measures(sample))))) \
         if sample else np.zeros(FEATURES + 1)
     shared = spark.sparkContext.broadcast(weights)  # of fixed size
