@@ -62,6 +62,20 @@ def test_exact_copies(docs, rows, empty):
     assert copies.exact_copies(empty).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_go_by_their_text(spark, monkeypatch):
+    harmless = ["clean", "copied", "other", "a"]
+    model = toxicity.fit_words(["grumbleknob"], harmless, ["grumbleknob", *harmless])    # a made-up insult
+    model.scale = np.array([10.0, 0, 0, 0])
+    rows = [(None, "a grumbleknob"), (None, "clean"), (1, "Copied"), (2, "copied"), (None, "copied"),
+            (1, "other"), (3, "grumbleknob"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(toxicity, "train_on_labels", lambda docs, labels: model)
+    left = {tuple(r) for r in toxicity.without_toxic(table, table).collect()}
+    assert left == {r for r in rows if "grumbleknob" not in (r[1] or "")}
+    left = {tuple(r) for r in copies.without_exact_copies(table).collect()}
+    assert left == set(rows) - {(1, "Copied"), (None, "copied")}
+
+
 def test_similar_documents_equal_brute_force(docs, rows, empty):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))

@@ -54,9 +54,14 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """The documents that stay, with all their columns.
+
+    An id may be missing or name several texts, so a row goes by its id and text together.
+    """
+    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id", "text_sha256")
+    digest = F.sha2(ascii_lower(F.coalesce(docs["text"], F.lit(""))), 256)
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"]),
+                     "left_anti")
 
 
 def exact_copy_report(spark: SparkSession, root: str) -> DataFrame:

@@ -269,9 +269,18 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not toxic, with all their columns."""
-    toxic = score_documents(docs, train_on_labels(docs, labels)).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+    """The documents that are not toxic, with all their columns; only its own text decides on a row."""
+    shared = docs.sparkSession.sparkContext.broadcast(train_on_labels(docs, labels))  # of fixed size
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2048):
+                part = batch.slice(start, 2048)
+                scores = shared.value.scores(part.column(place).fill_null("").to_pylist())
+                yield part.filter(pa.array(scores < TOXIC_FROM))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
