@@ -92,6 +92,20 @@ def test_similar_documents_equal_brute_force(docs, rows, empty):
     assert overlap.similar_documents(empty).count() == 0
 
 
+def test_similar_sets_share_the_signatures_that_both_require():
+    parts = np.r_[np.uint64(0), overlap._parts(9)[0]]
+    large = np.sort(np.r_[parts, parts + np.uint64(1), parts[:1000 - 2 * len(parts)] + np.uint64(2)])
+    # A quarter is left out, one from each of the first parts: the worst place for differences.
+    small = np.setdiff1d(large, parts[:250])
+    found = []
+    for shingles in (large, small):
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(overlap.mix(shingles), dtype=np.uint64)])
+        found.append(overlap.signatures(shingles, sums, 9))
+    (a, least_a), (b, least_b) = found
+    assert overlap.linked(len(large), len(small), len(small))
+    assert len(np.intersect1d(a, b)) >= max(least_a, least_b)
+
+
 def test_texts_of_a_million_words_are_compared(spark):
     words = [f"{i:x}" for i in range(1_060_000)]      # their sets share more signatures than 16 bits hold
     texts = [" ".join(words), " ".join(words[:-9]), "a text of its own here"]

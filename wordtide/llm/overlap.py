@@ -50,6 +50,7 @@ def signatures(shingles: np.ndarray, sums: np.ndarray, band: int) -> tuple[np.nd
     set differs in a third of the shingles at most.  Each difference spoils one
     part, or half a group of three.  If more parts hold shingles than can be
     spoilt, empty subsets are needless, and so are the last parts beyond a spare.
+    A similar set may have only three quarters of the shingles and a smaller spare.
     """
     limits, salts = _parts(band)
     edges = np.empty(len(limits) + 2, np.int64)
@@ -72,7 +73,7 @@ def signatures(shingles: np.ndarray, sums: np.ndarray, band: int) -> tuple[np.nd
     if needless > 0:
         end, shared = width * places[-needless], shared - needless
         found, held = found[:end], held[:end]
-    return found[held], shared
+    return found[held], min(shared, SPARE + 3 * len(shingles) // 4 // 32)
 
 
 def bands_of(size: int) -> list[int]:
