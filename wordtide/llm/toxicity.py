@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.tables import read_table, text_or_empty
+from wordtide.llm.tables import read_table, text_or_empty, unit_draw
 from wordtide.llm.words import shingle_sets
 
 # Bounds of the sample that training reads; scoring covers every row.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1200, 2400
-SAMPLE_CHARS = 20_000         # longer documents are left out of training, not of scoring
+REPEATS = 4                   # training looks at no more occurrences of a word in a document
+WORDS_AT_ONCE = 5000
 TOXIC_FROM = 0.7              # score from which a document counts as toxic
 LANDMARKS = 128
 TRAINING_WORDS = 3000         # of each class, at most
@@ -95,14 +96,14 @@ class ToxicityModel:
         of, number, weight = subsequences(words)
         return np.bincount(of, weight * self.weights[number], len(words)) + self.bias
 
-    def strongest(self, texts: list[str]) -> np.ndarray:
-        """Margins of the strongest words of every text, falling; missing words count as harmless."""
-        found = [words_of(t) for t in texts]
+    def strongest(self, found: list[list[str]]) -> np.ndarray:
+        """Margins of the strongest words of every document, falling; missing words count as harmless."""
         coded = pa.array([w for words in found for w in words], pa.string()).dictionary_encode()
         known = coded.dictionary.to_pylist()
-        margins = self.word_margins(known) if known else np.zeros(0)
+        margins = np.concatenate([np.zeros(0), *(self.word_margins(known[i:i + WORDS_AT_ONCE])
+                                                 for i in range(0, len(known), WORDS_AT_ONCE))])
         each = np.clip(margins, -1, 1)[coded.indices.to_numpy()]
-        out, start = np.full((len(texts), STRONGEST), -1.0), 0
+        out, start = np.full((len(found), STRONGEST), -1.0), 0
         for row, words in enumerate(found):
             own = each[start:start + len(words)]
             start += len(words)
@@ -111,30 +112,29 @@ class ToxicityModel:
         return out
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.strongest(texts) @ self.scale[:-1] + self.scale[-1])))
+        return 1 / (1 + np.exp(-(self.strongest([words_of(t) for t in texts]) @ self.scale[:-1] + self.scale[-1])))
 
 
-def without_near_copies(texts: list[str]) -> list[int]:
-    """Positions of texts that share none of their least shingle hashes with an earlier one.
+def without_near_copies(least: list[list[int]]) -> list[int]:
+    """Positions of documents that share none of their least shingle hashes with an earlier one.
 
     Copies would make every word of a toxic text look telling.
     """
     seen, kept = set(), []
-    for i, shingles in enumerate(shingle_sets([t.encode("utf-8", "surrogatepass") for t in texts])):
-        least = set(shingles[:4].tolist())
-        if not least & seen:
+    for i, hashes in enumerate(least):
+        if seen.isdisjoint(hashes):
             kept.append(i)
-        seen |= least
+        seen.update(hashes)
     return kept
 
 
-def telling_starts(texts: list[str], toxic: np.ndarray) -> set[str]:
+def telling_starts(documents: list[list[str]], toxic: np.ndarray) -> set[str]:
     """Starts of words that toxic documents hold far more often than clean ones."""
     sums, squares = (Counter(), Counter()), (Counter(), Counter())
-    for text, label in zip(texts, toxic.tolist()):
-        starts = Counter(w[:n] for w in words_of(text) for n in START_LENGTHS if len(w) >= n)
+    for words, label in zip(documents, toxic.tolist()):
+        starts = Counter(w[:n] for w in words for n in START_LENGTHS if len(w) >= n)
         for start, n in starts.items():
-            n = min(n, 4)
+            n = min(n, REPEATS)
             sums[label][start] += n
             squares[label][start] += n * n
     many, few = max(1, int(toxic.sum())), max(1, int((~toxic.astype(bool)).sum()))
@@ -162,16 +162,14 @@ def squared_hinge(rows: np.ndarray, labels: np.ndarray, cost: np.ndarray) -> np.
     return weights
 
 
-def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Fit the machine on labelled documents; without both labels every score is low."""
+def train(documents: list[list[str]], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
+    """Fit the machine on the words of labelled documents; without both labels every score is low."""
     rng = np.random.default_rng(seed)
-    kept = without_near_copies(texts)
-    texts, toxic = [texts[i] for i in kept], toxic[kept]
-    telling = telling_starts(texts, toxic)
+    telling = telling_starts(documents, toxic)
     kind = lambda w: next((w[:n] for n in START_LENGTHS if w[:n] in telling), "")
     kinds, harmless = {}, Counter()
-    for text, label in zip(texts, toxic.tolist()):
-        for w in set(words_of(text)):
+    for words, label in zip(documents, toxic.tolist()):
+        for w in set(words):
             if not kind(w):
                 harmless[w] += 1 - label
             elif label:
@@ -190,10 +188,11 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     common = sorted(harmless, key=lambda w: (-harmless[w], w))
     others = common[:TRAINING_WORDS // 2] + pick(common[TRAINING_WORDS // 2:], TRAINING_WORDS // 2)
     model = fit_words(insults, others, share(LANDMARKS // 2) + pick(others, LANDMARKS // 2))
-    margins = model.word_margins(common)
+    margins = np.concatenate([model.word_margins(common[i:i + WORDS_AT_ONCE])
+                              for i in range(0, len(common), WORDS_AT_ONCE)])
     others += [common[i] for i in np.argsort(-margins, kind="stable")[:TRAINING_WORDS]]
     model = fit_words(insults, others, share(LANDMARKS // 2) + pick(others, LANDMARKS // 2))
-    model.scale = logistic(np.c_[model.strongest(texts), np.ones(len(texts))], toxic)
+    model.scale = logistic(np.c_[model.strongest(documents), np.ones(len(documents))], toxic)
     return model
 
 
@@ -240,15 +239,44 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def sampled_ids(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A bounded, repeatable sample of the labelled documents: ``doc_id`` and ``toxic``.
+
+    Every id draws a number; all above a limit that leaves about twice the sample
+    go before any task ranks its rows, so more tasks do not send more of them.
+    """
+    labelled = (labels.where("toxic IN (0, 1)").where(~is_held_out(F.col("doc_id")))
+                .select("doc_id", "toxic", unit_draw(F.col("doc_id")).alias("draw"))
+                .join(docs.where("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi"))
+    found = dict(labelled.groupBy("toxic").count().collect())
+    parts = [labelled.where((F.col("toxic") == label) & (F.col("draw") <= (2 * size + 100) / found.get(label, 1)))
+             .orderBy("draw", "doc_id").limit(size) for label, size in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
+    return parts[0].unionByName(parts[1]).select("doc_id", "toxic")
+
+
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit the machine on a bounded, repeatable sample of the labelled documents."""
-    usable = (docs.where(~is_held_out(F.col("doc_id")) & (F.char_length("text") <= SAMPLE_CHARS))
-              .select("doc_id", "text")
-              .join(labels.select("doc_id", "toxic").where("toxic IN (0, 1)"), "doc_id"))
-    order = F.xxhash64("doc_id", "text")
-    sample = [row for label, size in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))
-              for row in usable.where(F.col("toxic") == label).orderBy(order).limit(size).collect()]
-    return train([r["text"] for r in sample], np.array([r["toxic"] for r in sample], dtype=np.int64))
+    """Fit the machine on a bounded sample of the labelled documents, whatever their length.
+
+    Only the distinct words of the chosen documents, each up to ``REPEATS`` times,
+    and a few shingle hashes reach the driver.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(2).to_pylist()
+            words = [[w for w, n in Counter(words_of(t)).items() for _ in range(min(n, REPEATS))] for t in texts]
+            least = [shingles[:4].view(np.int64) for shingles in
+                     shingle_sets([t.encode("utf-8", "surrogatepass") for t in texts])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(words, pa.list_(pa.string())), pa.array(least, pa.list_(pa.int64()))],
+                ["doc_id", "toxic", "words", "least"])
+
+    chosen = F.broadcast(sampled_ids(docs, labels))  # at most TOXIC_SAMPLE + CLEAN_SAMPLE rows
+    rows = (docs.where("text IS NOT NULL").join(chosen, "doc_id")
+            .select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), "text")
+            .mapInArrow(gather, "doc_id long, toxic long, words array<string>, least array<long>").collect())
+    rows.sort(key=lambda row: (row["doc_id"], row["least"]))
+    rows = [rows[i] for i in without_near_copies([row["least"] for row in rows])]
+    return train([row["words"] for row in rows], np.array([row["toxic"] for row in rows], dtype=np.int64))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
