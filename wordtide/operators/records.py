@@ -175,6 +175,57 @@ def lateness(records: DataFrame) -> DataFrame:
     return joined.select("partition", "offset", "timestamp", late.cast("long").alias("lateness_ms"))
 
 
+# What is known of a topic partition after reading it: the next offset to read and the latest timestamp.
+POSITIONS = "topic string, partition int, next_offset long, latest_ms long"
+# Offsets that one task puts in order when records arrive; they are tokenized there too.
+ARRIVAL_BLOCK = 1 << 14
+
+
+def unread(positions: list[tuple]) -> Column:
+    """Records that ``positions`` does not cover yet; the condition reaches the scan."""
+    rest = F.lit(True)
+    for topic, partition, next_offset, _ in positions:
+        here = (F.col("topic") == topic) & (F.col("partition") == partition)
+        rest = rest & (~here | (F.col("offset") >= next_offset))
+    return rest
+
+
+def positions_after(records: DataFrame, positions: list[tuple]) -> list[tuple]:
+    """The positions once ``records`` are read too: one row for each partition of the topic."""
+    latest = F.max(F.when(has_timestamp(), F.unix_millis("timestamp")))
+    read = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"), latest.alias("latest_ms"))
+    known = {(topic, partition): (offset, ms) for topic, partition, offset, ms in positions}
+    for topic, partition, offset, ms in read.collect():
+        before, latest_ms = known.get((topic, partition), (0, None))
+        known[topic, partition] = (max(before, offset), max((m for m in (latest_ms, ms) if m is not None), default=None))
+    return sorted((*key, *position) for key, position in known.items())
+
+
+def arrivals(records: DataFrame, positions: list[tuple], *columns: str) -> DataFrame:
+    """Distinct timed records not read before, with their lateness as ``lateness`` defines it.
+
+    Records of a partition must arrive in offset order, from one call to the next:
+    what lies below its position is a repeated delivery.  One sort by offset
+    finds both repeats and lateness, in blocks, so that no partition is one task.
+    """
+    keys = ["topic", "partition", "_block"]
+    timed = (records.where(unread(positions) & has_timestamp())
+             .select(*RECORD_ID, "timestamp", *columns, F.unix_millis("timestamp").alias("_ms"),
+                     F.floor(F.col("offset") / ARRIVAL_BLOCK).alias("_block")))
+    before = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    known = records.sparkSession.createDataFrame(positions, POSITIONS).select("topic", "partition", "latest_ms")
+    carry = (timed.groupBy(*keys).agg(F.max("_ms").alias("_most"))
+             .withColumn("_carry", F.max("_most").over(before))
+             .join(F.broadcast(known), ["topic", "partition"], "left")   # one row for each partition
+             .select(*keys, F.greatest("_carry", "latest_ms").alias("_carry")))
+    order = Window.partitionBy(*keys).orderBy("offset")
+    earlier = F.max("_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    late = F.greatest(F.coalesce(F.greatest("_earlier", "_carry") - F.col("_ms"), F.lit(0)), F.lit(0))
+    return (timed.withColumn("_earlier", earlier).withColumn("_last", F.lag("offset").over(order))
+            .where("_last IS NULL OR _last < offset").join(carry, keys)
+            .select(*RECORD_ID, "timestamp", *columns, late.alias("lateness_ms")))
+
+
 LATENESS_BUCKETS = [
     ("on_time", 0),
     ("under_1m", 60_000),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators import readers as rd
-from wordtide.plans.base import LINE_RECORDS, watch
+from wordtide.plans.base import LINE_RECORDS
 from wordtide.session import new_folder, prepare
 from wordtide.sources.topic import table_path
 from wordtide.streaming import jobs
@@ -44,30 +44,6 @@ def session_count_stream(spark: SparkSession, root: str, folder: str | None = No
     return svc.sessions_view()
 
 
-def queryable_count_views(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Run the service, register its views as ``totals``, ``windows`` and ``sessions``, return all three."""
-    svc = _service(spark, _source(root), folder, "views").start().await_all()
-    svc.register_views()
-    return spark.sql("""
-        SELECT 'total' AS kind, word, CAST(NULL AS TIMESTAMP) AS start, CAST(NULL AS TIMESTAMP) AS `end`, cnt
-        FROM totals
-        UNION ALL SELECT 'window', word, window_start, window_end, cnt FROM windows
-        UNION ALL SELECT 'session', word, session_start, session_end, cnt FROM sessions""")
-
-
-def stream_late_data(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Occurrences counted and dropped per count: totals keep every record, windows and
-    sessions drop those more than one day behind the watermark.  Both figures come from
-    the stored counts, so they hold after restarts and runs of any length."""
-    svc = _service(spark, _source(root), folder, "late").start().await_all()
-    everything = svc.totals_view().agg(F.sum("cnt")).scalar()
-    counted = [view.agg(F.lit(kind).alias("kind"), F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("counted"))
-               for kind, view in (("total", svc.totals_view()), ("window", svc.windows_view()),
-                                  ("session", svc.sessions_view()))]
-    return (counted[0].unionByName(counted[1]).unionByName(counted[2])
-            .withColumn("dropped", F.coalesce(everything, F.lit(0)) - F.col("counted")))
-
-
 def stream_total_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Words alerted once each as their running total passes 10, with their final totals."""
     svc = _service(spark, _source(root), folder, "total-alerts")
@@ -122,15 +98,6 @@ def stream_source_totals(spark: SparkSession, root: str, folder: str | None = No
     return latest_by_batch(log, ["source"]).select("source", "records", "tokens", "last_seen")
 
 
-def standing_alert_query(spark: SparkSession, root: str, folder: str | None = None,
-                         every: str = "20 seconds", ticks: int = 2) -> DataFrame:
-    """Re-evaluate every watch request over the live views every ``every``; rows of each tick."""
-    svc = _service(spark, _source(root), folder, "standing").start().await_all()
-    out = f"{svc.folder}/tables/standing"
-    jobs.standing_query(spark, svc, rd.all_requests(watch(spark, root)), out, every=every, ticks=ticks)
-    return spark.read.parquet(out)
-
-
 def totals_with_restarts(spark: SparkSession, source: str, folder: str | None = None,
                          stop_after_batches: tuple[int, ...] = (1, 2), files_per_trigger: int = 1) -> DataFrame:
     """Count totals over ``source`` with the job stopped and restarted from its checkpoint.
