@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import decode_utf8
+from wordtide.functions.text import clean_request_word, decode_utf8
 from wordtide.operators import counts as cnt
 from wordtide.operators import readers as rd
 from wordtide.operators import records as rec
 from wordtide.operators import tokens as tok
+from wordtide.operators.watching import alert_line, first_alerts
 from wordtide.plans.base import records, watch
 from wordtide.session import new_folder, stored
 
@@ -163,6 +164,19 @@ def latest_session_monitor(spark: SparkSession, root: str, report_path: str | No
     return _reported(out, ["watch_id"], report_path)
 
 
+def standing_watch_alerts(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """When each standing request's alert first fires, polled every 20 seconds from when it was made.
+
+    Fired alerts are also written as text lines, in the order in which they fire.
+    """
+    requests = watch(spark, root).where(F.col("kind").isin("total", "window", "session"))
+    requests = requests.withColumn("word", clean_request_word("word"))
+    alerts = stored(first_alerts(_words(spark, root), requests), "first-alerts")
+    lines = alerts.where("first_alert_at IS NOT NULL").withColumn("report", alert_line())
+    rd.write_report(lines, report_path or new_folder(spark, "report"), ["first_alert_at", "watch_id"])
+    return alerts
+
+
 def fetch_word_sessions(spark: SparkSession, root: str) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "session")
     sessions = cnt.session_count(_words(spark, root))
