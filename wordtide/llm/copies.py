@@ -54,14 +54,23 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns.
+    """One document of each text, with all its columns.
 
-    An id may be missing or name several texts, so a row goes by its id and text together.
+    An id may be missing or name several texts, so a row goes by its id and text
+    together.  Of rows alike in both, any one stays.
     """
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id", "text_sha256")
+    decided = exact_copies(docs)
     digest = F.sha2(ascii_lower(F.coalesce(docs["text"], F.lit(""))), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"]),
-                     "left_anti")
+
+    def join(rows: DataFrame, how: str) -> DataFrame:
+        return docs.join(rows, docs["doc_id"].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"]), how)
+
+    gone = decided.where(~F.col("kept")).select("doc_id", "text_sha256")
+    repeated = decided.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count")
+    if repeated.isEmpty():
+        return join(gone, "left_anti")
+    one_each = join(repeated, "left_semi").withColumn("of_text", digest).dropDuplicates(["doc_id", "of_text"])
+    return join(gone.unionByName(repeated), "left_anti").unionByName(one_each.select(*docs.columns))
 
 
 def exact_copy_report(spark: SparkSession, root: str) -> DataFrame:

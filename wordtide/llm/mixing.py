@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     summed by block first, so only the block where the budget ends is sorted.
 
     Returns ``doc_id``, ``size`` (words; none in a null text), ``source_size``,
-    ``target``, ``taken`` and ``copies``.  Null sources form one source; rows
+    ``target``, ``taken``, ``copies`` and ``source``.  Null sources form one source; rows
     that repeat draw the same key and are summed one after another.
     """
     text = text_or_empty()
@@ -97,16 +97,23 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     copies = F.col("epochs") + F.col("chosen")
     return whole.unionByName(split).select(
         "doc_id", "size", "source_size", "target",
-        (F.col("size") * copies).alias("taken"), copies.alias("copies"))
+        (F.col("size") * copies).alias("taken"), copies.alias("copies"), "source")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns."""
-    counts = mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("mixed_id"), "copies").dropDuplicates(["mixed_id"])
-    return (docs.join(counts, docs["doc_id"].eqNullSafe(counts["mixed_id"]))
-            .withColumn("copy_number", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    """The mix itself: every document as often as it is taken, with all its columns.
+
+    Rows that share an id are told apart by source and number of words; rows alike
+    in all three are taken equally often.  Null ids count as one shared id, and an
+    empty table gives an empty mix.
+    """
+    counts = mix_sources(docs).where("copies > 0").groupBy("doc_id", "source", "size").agg(
+        F.max("copies").alias("copies"))
+    size = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(WORD_PATTERN)).cast("long")
+    same = (docs["doc_id"].eqNullSafe(counts["doc_id"]) & docs["source"].eqNullSafe(counts["source"])
+            & (size == counts["size"]))
+    repeated = F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), counts["copies"].cast("int"))
+    return docs.join(counts, same).select(F.explode(repeated).alias("document")).select("document.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

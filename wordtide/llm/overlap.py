@@ -396,9 +396,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def without_similar(docs: DataFrame) -> DataFrame:
-    """One document of each group of similar ones, the smallest id, with all its columns."""
-    dropped = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of similar ones, with all its columns.
+
+    An id may be missing or name several texts, so rows go by a hash of id and
+    text together; the smallest one of a group stays.  Fully repeated rows stay or
+    go together.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    dropped = similar_documents(docs.select(row.alias("doc_id"), "text")).where("doc_id <> component_id") \
+        .select(F.col("doc_id").alias("dropped_row")).distinct()
+    return docs.join(dropped, row == dropped["dropped_row"], "left_anti")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
