@@ -26,7 +26,8 @@ from wordtide.llm.words import shingle_sets
 # Bounds of the sample that training reads; scoring covers every row.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1200, 2400
 REPEATS = 4                   # training looks at no more occurrences of a word in a document
-WORDS_AT_ONCE = 5000
+# Scoring holds this many texts and distinct words at a time.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 256, 5000
 TOXIC_FROM = 0.7              # score from which a document counts as toxic
 LANDMARKS = 128
 TRAINING_WORDS = 3000         # of each class, at most
@@ -285,8 +286,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                part = batch.slice(start, 2048)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 scores = shared.value.scores(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], ["doc_id", "score"])
 
@@ -303,8 +304,8 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                part = batch.slice(start, 2048)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 scores = shared.value.scores(part.column(place).fill_null("").to_pylist())
                 yield part.filter(pa.array(scores < TOXIC_FROM))
 
