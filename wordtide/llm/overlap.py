@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.tables import read_table, saved, text_or_empty
+from wordtide.llm.tables import gives_memory_back, read_table, saved, text_or_empty
 from wordtide.llm.words import mix, shingle_sets
 
 PERCENT = 75                   # of the union that two linked documents share
@@ -96,6 +96,7 @@ def _sets(column: pa.Array) -> Iterator[np.ndarray]:
     return shingle_sets(column.cast(pa.binary()).to_pylist())
 
 
+@gives_memory_back
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [(len(s), set_number(s)) for s in _sets(batch.column(1))]
@@ -104,6 +105,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([number for _, number in sets], pa.int64())], ["doc_id", "n_shingles", "set"])
 
 
+@gives_memory_back
 def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
@@ -127,6 +129,7 @@ def _signature_blocks(buckets: int):
             [pa.array(full, pa.int32()), pa.array([rows[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary())],
             ["bucket", "rows"])
 
+    @gives_memory_back
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, waiting, size = set(), [], 0     # copies within a task give their signatures once
         for batch in batches:
@@ -153,6 +156,7 @@ def _signature_blocks(buckets: int):
     return blocks
 
 
+@gives_memory_back
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each signature, every set but the smallest, with a smaller one that has it too (the centre).
 
@@ -218,6 +222,7 @@ def _links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray
     return links
 
 
+@gives_memory_back
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each step, from rows (step, side, set, shingles) sorted by step."""
     step, sides = None, ([], [])

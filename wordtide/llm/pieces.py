@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.tables import read_table, text_or_empty
+from wordtide.llm.tables import gives_memory_back, read_table, text_or_empty
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"          # stands for a space inside the pieces
@@ -218,6 +218,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))  # fixed by the vocabulary
     text = text_or_empty()
 
+    @gives_memory_back
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, DOCS_AT_ONCE):
@@ -234,6 +235,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that the column ``ids`` stands for; null ids give a null text."""
     shared = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_path))
 
+    @gives_memory_back
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, DOCS_AT_ONCE):

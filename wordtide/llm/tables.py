@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +45,20 @@ def ascii_lower(text: Column) -> Column:
 def unit_draw(*keys: Column) -> Column:
     """A repeatable uniform draw in (0, 1) that depends only on the keys."""
     return (F.xxhash64(*keys).bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def gives_memory_back(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Return freed memory to the system when a task ends.
+
+    Python workers live on between stages; what they keep would add up from one
+    stage to the next.
+    """
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)     # where the C library has it
+        if trim is not None:
+            trim(0)
+
+    return run

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.tables import read_table, text_or_empty, unit_draw
+from wordtide.llm.tables import gives_memory_back, read_table, text_or_empty, unit_draw
 from wordtide.llm.words import shingle_sets
 
 # Bounds of the sample that training reads; scoring covers every row.
@@ -261,6 +261,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Only the distinct words of the chosen documents, each up to ``REPEATS`` times,
     and a few shingle hashes reach the driver.
     """
+    @gives_memory_back
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).to_pylist()
@@ -284,6 +285,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Toxicity ``score`` (0 to 1) and ``predicted`` label of every text; a null text is empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
 
+    @gives_memory_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
@@ -302,6 +304,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(train_on_labels(docs, labels))  # of fixed size
     place = docs.columns.index("text")
 
+    @gives_memory_back
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
