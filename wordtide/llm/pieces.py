@@ -19,7 +19,7 @@ from wordtide.llm.tables import gives_memory_back, read_table, text_or_empty
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"          # stands for a space inside the pieces
 BYTE_PENALTY = 10.0            # a byte scores this much below the rarest piece
-DOCS_AT_ONCE = 2048
+DOCS_AT_ONCE = 512
 CHUNKS_A_PASS = 8192
 _WINDOW = 1024
 LONG_CHUNK = 48                # chunks up to this many bytes are segmented side by side

@@ -273,12 +273,17 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 ["doc_id", "toxic", "words", "least"])
 
     chosen = F.broadcast(sampled_ids(docs, labels))  # at most TOXIC_SAMPLE + CLEAN_SAMPLE rows
-    rows = (docs.where("text IS NOT NULL").join(chosen, "doc_id")
-            .select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), "text")
-            .mapInArrow(gather, "doc_id long, toxic long, words array<string>, least array<long>").collect())
-    rows.sort(key=lambda row: (row["doc_id"], row["least"]))
-    rows = [rows[i] for i in without_near_copies([row["least"] for row in rows])]
-    return train([row["words"] for row in rows], np.array([row["toxic"] for row in rows], dtype=np.int64))
+    found = (docs.where("text IS NOT NULL").join(chosen, "doc_id")
+             .select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), "text")
+             .mapInArrow(gather, "doc_id long, toxic long, words array<string>, least array<long>")
+             .toArrow().sort_by("doc_id"))
+    found = found.take(pa.array(without_near_copies(found["least"].to_pylist()), pa.int64()))
+    words = found["words"].combine_chunks()
+    # Documents share the strings of equal words.
+    coded = words.flatten().dictionary_encode()
+    shared = np.array([*coded.dictionary.to_pylist(), None], dtype=object)[coded.indices.to_numpy()]
+    ends = np.cumsum(words.value_lengths().to_numpy())
+    return train(np.split(shared, ends[:-1]) if len(words) else [], found["toxic"].to_numpy())
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
