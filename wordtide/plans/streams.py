@@ -10,7 +10,6 @@ never stopped; the views can be read at any moment.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.operators import readers as rd
 from wordtide.plans.base import LINE_RECORDS
