@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import clean_request_word
 from wordtide.operators import counts as cnt
 from wordtide.operators import readers as rd
 from wordtide.operators import records as rec
 from wordtide.operators import sketches as sk
 from wordtide.operators import tokens as tok
 from wordtide.operators import trends as tr
+from wordtide.operators.bursts import busiest_spans
+from wordtide.operators.spelling import nearest_words
 from wordtide.plans.base import records, watch
 from wordtide.session import stored
 
@@ -48,6 +51,21 @@ def total_alert_crossings(spark: SparkSession, root: str) -> DataFrame:
     return tr.total_alert_crossings(_words(spark, root))
 
 
+def word_peak_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Each word's busiest 60 seconds, and whether fixed windows miss an alert because they cut them."""
+    peaks = busiest_spans(_words(spark, root))
+    return peaks.withColumn("missed_alert", rd.alert(F.col("peak_cnt")) & ~rd.alert(F.col("window_cnt")))
+
+
+def watch_word_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Watch requests that can never alert, since their word never occurs, with the nearest word that does."""
+    totals = stored(cnt.running_count(_words(spark, root)), "totals")
+    requests = watch(spark, root).select("watch_id", clean_request_word("word").alias("word"))
+    unknown = stored(requests.join(totals, "word", "left_anti"), "unknown-words")
+    nearest = nearest_words(unknown.where("word IS NOT NULL").select("word").distinct(), totals)
+    return unknown.join(nearest, "word", "left").select("watch_id", "word", "suggestion", "distance", "cnt")
+
+
 def window_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     return tr.window_distinct_words(tok.tokenize(records(spark, root)))
 
