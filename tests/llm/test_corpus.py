@@ -140,6 +140,38 @@ def test_near_copies_meet_beside_a_smaller_document_unlike_them(spark):
     assert got == {40 + i: i for i in range(40)} | {80: 0}
 
 
+def test_fingerprints_name_the_near_copies(spark, docs, rows, empty):
+    got = {r["doc_id"]: r["near_id"] for r in fingerprints.fingerprints_with_copies(docs).collect()}
+    shingles = {}
+    for i, text, *_ in rows:
+        words = re.findall(r"[^ \t-\r]+", lower(text))
+        if words:
+            shingles[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}
+    root = {i: i for i, *_ in rows}
+    for a, b in combinations(sorted(shingles), 2):
+        if 100 * len(shingles[a] & shingles[b]) >= 75 * len(shingles[a] | shingles[b]):
+            low, high = sorted((root[a], root[b]))
+            root = {i: low if r == high else r for i, r in root.items()}
+    assert got == root
+
+    # Rows may share an id or have none; every row keeps its own fingerprint.
+    odd = spark.createDataFrame([(None, text_of(1)), (None, None), (7, text_of(1)), (7, text_of(3)), (9, text_of(3)),
+                                 (9, text_of(3))], "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, r["near_id"] or 0) for r in fingerprints.fingerprints_with_copies(odd).collect())
+    assert found == [(0, 0), (0, 0), (7, 7), (7, 7), (9, 7), (9, 7)]
+    assert fingerprints.fingerprints_with_copies(empty).count() == 0
+
+
+def test_likeness_estimates_the_share_of_common_shingles():
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 1 << 63, 9000, dtype=np.uint64)
+    for common in (0, 1500, 3000, 4500, 6000):
+        a, b = values[:6000], values[6000 - common:12000 - common][:6000]
+        exact = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+        alike = fingerprints.likeness(fingerprints.signature(a), fingerprints.signature(b))
+        assert abs(alike - exact) < 0.16      # four standard errors of 128 draws at most
+
+
 def test_shards_have_gapless_slots_and_grow_into_the_new_one_only(spark, docs, empty):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
     got = sharding.shard_documents(many).collect()

@@ -184,6 +184,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return named.join(least, "root").where("doc_id <> near_id").select("doc_id", "near_id")
 
 
+def fingerprints_with_copies(docs: DataFrame) -> DataFrame:
+    """Fingerprint all documents and say which are near copies of each other.
+
+    Adds ``near_id`` to the columns of ``fingerprint_documents``: the smallest id
+    among the document and those that links between near copies lead to.  Rows
+    that share an id share the smallest ``near_id`` of their texts; without an
+    id it is null.
+    """
+    near = near_copies(docs).groupBy("doc_id").agg(F.min("near_id").alias("near_id"))
+    return fingerprint_documents(docs).join(near, "doc_id", "left") \
+        .withColumn("near_id", F.coalesce("near_id", "doc_id"))
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document of the corpus."""
-    return fingerprint_documents(read_table(spark, root, "documents"))
+    """Fingerprints and near copies of every document of the corpus."""
+    return fingerprints_with_copies(read_table(spark, root, "documents"))
