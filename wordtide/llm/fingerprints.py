@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.overlap import BLOCK, compare_blocks, components, set_number, shingle_rows, visits
-from wordtide.llm.tables import read_table, saved, text_or_empty
+from wordtide.llm.tables import gives_memory_back, read_table, saved, text_or_empty
 from wordtide.llm.words import mix, shingle_sets
 
 PERMUTATIONS = 128
@@ -19,6 +19,7 @@ BANDS = 32                     # of four rows each: pairs at 0.75 meet in some b
 _random = np.random.default_rng(128)
 _FACTORS = _random.integers(0, 1 << 31, (PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, (PERMUTATIONS, 1), dtype=np.uint32)
+SLOTS = 1 << 20                # texts to compare are announced by slots of their hashes: never more than these
 _BLOCK = 2048                  # shingles permuted at a time, so that the block stays in the cache
 
 
@@ -122,6 +123,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                  "edited_fingerprint string, near_edited double, near_next double")
 
 
+@gives_memory_back
 def _set_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [(set_number(s), signature(s).tobytes())
@@ -146,7 +148,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
                       "fingerprints").where("set <> 0")
     # One row stands for each set: ids may be missing or name several texts.
     one = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    sets = saved(documents.groupBy("set").agg(F.min(one).alias("one"), F.min("fingerprint").alias("fingerprint")), "sets")
+    sets = documents.groupBy("set").agg(F.min(one).alias("one"), F.min("fingerprint").alias("fingerprint"))
 
     size = 2 * PERMUTATIONS // BANDS
     banded = sets.select("set", F.posexplode(F.array(
@@ -159,11 +161,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
                .withColumn("parts", F.ceil(F.col("size") / BLOCK)))
     members = saved(banded.join(buckets.drop("members"), "family")
                     .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts"))), "buckets")
-    met = members.select("set").distinct().join(sets, "set").select("set", "one.doc_id", "one.text_hash")
-    shingles = saved(texts.join(met.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}),
-                                F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-                     .dropDuplicates(["set"]).select("set", "text")
-                     .mapInArrow(shingle_rows, "set long, shingles binary"), "shingles-met")
+    met = saved(members.select("set").distinct().join(sets, "set")
+                .select("set", F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash")), "met")
+    # Texts that share no band stay where they are: only those in a wanted slot move.
+    slots = met.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct()
+    shingles = saved(texts.join(F.broadcast(slots), F.pmod("text_hash", F.lit(SLOTS)) == F.col("slot"), "left_semi")
+                     .join(met, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+                     .dropDuplicates(["set"]).select("set", "text"), "texts-met", compression="zstd") \
+        .mapInArrow(shingle_rows, "set long, shingles binary")
 
     steps = members.where("set <> centre").select(
         F.xxhash64("centre", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("step"), "centre", "set").distinct()

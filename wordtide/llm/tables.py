@@ -22,13 +22,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{root}/{name}.parquet")
 
 
-def saved(rows: DataFrame, name: str) -> DataFrame:
+def saved(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` once to a new table in the shared folder and read it from there.
 
     Cuts the lineage: whatever is lost later, the rows are not computed again.
     """
     folder = new_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
