@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.overlap import BLOCK, compare_blocks, components, set_number, shingle_rows, visits
+from wordtide.llm.overlap import BLOCK, compare_blocks, components, set_number, visits
 from wordtide.llm.tables import gives_memory_back, read_table, saved, text_or_empty
 from wordtide.llm.words import mix, shingle_sets
 
@@ -43,16 +44,30 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def in_order_with_next(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Deal (id, text) out in id order so that every row meets the row after it.
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed one by one, for the way between executors: a third less than Spark's own blocks."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([None if text is None else pack(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def unpacked(texts: list[bytes]) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(text) for text in texts]
+
+
+def in_order_with_next(docs: DataFrame, near: DataFrame | None) -> DataFrame:
+    """Deal texts out in id order so that every row meets the row after it.
 
     Ranges of ids go to one partition each.  The first row of a range is also
     sent to the end of the range before it, marked ``follows``; the first row of
-    all follows the last.  Nothing but the range limits reaches the driver.
+    all follows the last.  Rows of ``near`` (``doc_id``, ``near_id``) have no text
+    and come just before the texts of their id.  Nothing but the range limits
+    reaches the driver.
     """
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.lit(None).cast("long").alias("near_id"),
+                       text_or_empty().alias("text"))
     limits = rows.agg(F.min("id").alias("first"), F.percentile_approx(
         "id", [i / ranges for i in range(1, ranges)], 20 * ranges).alias("limits")).head()
     starts = np.unique([limits["first"], *(limits["limits"] or [])]) \
@@ -63,17 +78,21 @@ def in_order_with_next(docs: DataFrame, id_column: str, text_column: str) -> Dat
             ids = batch.column(0).fill_null(int(starts[0])).to_numpy(zero_copy_only=False)
             known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
             part = np.searchsorted(starts, ids, side="right") - 1
-            first = np.flatnonzero((ids == starts[part]) & known)
+            first = np.flatnonzero((ids == starts[part]) & known & batch.column(1).is_null().to_numpy(zero_copy_only=False))
             rows = np.r_[np.arange(len(ids)), first]
             dealt = np.r_[part, (part[first] - 1) % len(starts)].astype(np.int32)
             follows = np.r_[np.zeros(len(ids), bool), np.ones(len(first), bool)]
-            out = batch.take(pa.array(rows))
+            out = pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), packed(batch.column(2))], ["id", "near_id", "text"]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(dealt), pa.array(follows), *out.columns], ["part", "follows", "id", "text"])
+                [pa.array(dealt), pa.array(follows), *out.columns], ["part", "follows", "id", "near_id", "text"])
 
-    return (rows.mapInArrow(deal, "part int, follows boolean, id long, text string")
+    if near is not None:
+        rows = rows.union(near.where("doc_id IS NOT NULL").select("doc_id", "near_id", F.lit(None).cast("string")))
+    return (rows.mapInArrow(deal, "part int, follows boolean, id long, near_id long, text binary")
             .repartitionById(len(starts), "part")
-            .sortWithinPartitions("part", "follows", F.col("id").asc_nulls_first(), "text"))
+            .sortWithinPartitions("part", "follows", F.col("id").asc_nulls_first(), F.col("near_id").asc_nulls_last(),
+                                  "text"))
 
 
 def edited(text: str, following: str) -> str:
@@ -82,7 +101,7 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - cut] + following[:cut]
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, near: DataFrame | None = None) -> DataFrame:
     """Fingerprint every text and an edited version of it, and compare them.
 
     The edited text has the last quarter of its characters replaced by the start
@@ -90,18 +109,27 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and
     ``edited_fingerprint`` (hexadecimal, equal for equal texts) with the
     likeness of the fingerprint to the edited text's (``near_edited``) and the
-    next document's (``near_next``).  A null text is empty; empty texts are
-    alike; rows without an id come first; equal ids are ordered by text.
+    next document's (``near_next``), and with ``near_id`` from ``near``, which has
+    one row for an id at most; the id itself where it has none.  A null text is
+    empty; empty texts are alike; rows without an id come first; different texts
+    of one id follow each other in a fixed order.
     """
+    @gives_memory_back
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, near_ids = None, {}
         for batch in batches:
             size = 512
             for start in range(0, batch.num_rows, size):
                 piece = batch.slice(start, size)
-                texts = piece.column(3).to_pylist()
-                rows = list(zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(),
+                ids, named = piece.column(2).to_pylist(), piece.column(3).to_pylist()
+                near_ids |= {i: near_id for i, near_id in zip(ids, named) if near_id is not None}
+                piece = piece.filter(piece.column(3).is_null())
+                texts = [text.decode() for text in unpacked(piece.column(4).to_pylist())]
+                rows = list(zip([near_ids.get(i, i) for i in piece.column(2).to_pylist()], piece.column(1).to_pylist(),
                                 piece.column(2).to_pylist(), texts, fingerprints(texts)))
+                near_ids = {i: near_ids[i] for i in ids[-1:] if i in near_ids}    # its texts may go on
+                if not rows:
+                    continue
                 rows = ([held] if held else []) + rows
                 # A row that only follows is no result; the last row waits for the next piece.
                 pairs = [(a, b) for a, b in zip(rows, rows[1:]) if not a[1]]
@@ -109,18 +137,18 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 changed = [edited(a[3], b[3]) for a, b in pairs]
                 out = [(a[2], len(a[3]), hashlib.sha256(text.encode()).hexdigest(),
                         a[4].tobytes().hex(), print_.tobytes().hex(),
-                        likeness(a[4], print_), likeness(a[4], b[4]))
+                        likeness(a[4], print_), likeness(a[4], b[4]), a[0])
                        for (a, b), text, print_ in zip(pairs, changed, fingerprints(changed))]
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(names, row)) for row in out], schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
                         ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
-                        ("near_edited", pa.float64()), ("near_next", pa.float64())])
+                        ("near_edited", pa.float64()), ("near_next", pa.float64()), ("near_id", pa.int64())])
     names = schema.names
-    return in_order_with_next(docs, "doc_id", "text").mapInArrow(
+    return in_order_with_next(docs, near).mapInArrow(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                 "edited_fingerprint string, near_edited double, near_next double")
+                 "edited_fingerprint string, near_edited double, near_next double, near_id long")
 
 
 @gives_memory_back
@@ -133,6 +161,15 @@ def _set_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([prints for _, prints in sets], pa.binary())], ["doc_id", "text_hash", "set", "fingerprint"])
 
 
+def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), packed(batch.column(1))], ["set", "shingles"])
+
+
+def _shingles_of(texts: list[bytes]) -> Iterator[np.ndarray]:
+    return shingle_sets(unpacked(texts))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Connect documents whose fingerprints share a band and whose shingle sets are alike.
 
@@ -163,24 +200,25 @@ def near_copies(docs: DataFrame) -> DataFrame:
                     .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts"))), "buckets")
     met = saved(members.select("set").distinct().join(sets, "set")
                 .select("set", F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash")), "met")
-    # Texts that share no band stay where they are: only those in a wanted slot move.
+    # Texts that share no band stay where they are: only those in a wanted slot move.  They go
+    # from step to step compressed, for their shingles take three times the room.
     slots = met.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct()
     shingles = saved(texts.join(F.broadcast(slots), F.pmod("text_hash", F.lit(SLOTS)) == F.col("slot"), "left_semi")
                      .join(met, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-                     .dropDuplicates(["set"]).select("set", "text"), "texts-met", compression="zstd") \
-        .mapInArrow(shingle_rows, "set long, shingles binary")
+                     .dropDuplicates(["set"]).select("set", "text").mapInArrow(_packed_rows, "set long, shingles binary"),
+                     "texts-met")
 
     steps = members.where("set <> centre").select(
         F.xxhash64("centre", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("step"), "centre", "set").distinct()
     links = compare_blocks(steps.select("step", F.col("centre").alias("set")).distinct(),
-                           steps.select("step", "set").distinct(), shingles, "links-to-centres")
+                           steps.select("step", "set").distinct(), shingles, "links-to-centres", _shingles_of)
     joined = links.select(F.col("a").alias("centre"), F.col("b").alias("set"), F.lit(True).alias("found")).distinct()
     members = saved(members.join(joined, ["centre", "set"], "left").withColumn(
         "joined", F.col("found").isNotNull() | (F.col("set") == F.col("centre"))), "joined")
     sizes = members.select("family", "size", "parts").distinct()
     nothing = docs.sparkSession.createDataFrame([], "a long, b long")     # buckets meet within themselves only
     more = compare_blocks(*visits(members.select("family", "set", "part", "joined"), nothing, sizes),
-                          shingles, "links-left")
+                          shingles, "links-left", _shingles_of)
 
     roots = components(links.unionByName(more))
     named = documents.join(roots, F.col("set") == F.col("node"), "left") \
@@ -192,14 +230,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def fingerprints_with_copies(docs: DataFrame) -> DataFrame:
     """Fingerprint all documents and say which are near copies of each other.
 
-    Adds ``near_id`` to the columns of ``fingerprint_documents``: the smallest id
-    among the document and those that links between near copies lead to.  Rows
-    that share an id share the smallest ``near_id`` of their texts; without an
-    id it is null.
+    ``near_id`` is the smallest id among the document and those that links between
+    near copies lead to.  Rows that share an id share the smallest ``near_id`` of
+    their texts; without an id it is null.
     """
     near = near_copies(docs).groupBy("doc_id").agg(F.min("near_id").alias("near_id"))
-    return fingerprint_documents(docs).join(near, "doc_id", "left") \
-        .withColumn("near_id", F.coalesce("near_id", "doc_id"))
+    return fingerprint_documents(docs, near)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ signatures with, and only documents left over are compared with their families.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -222,31 +222,43 @@ def _links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray
     return links
 
 
-@gives_memory_back
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each step, from rows (step, side, set, shingles) sorted by step."""
-    step, sides = None, ([], [])
+def _stored_sets(rows: list[bytes]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(row, np.uint64) for row in rows)
 
-    def finish() -> pa.RecordBatch:
-        links = _links(*sides) if sides[0] and sides[1] else []
-        return pa.RecordBatch.from_arrays(
-            [pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    for batch in batches:
-        for row_step, side, number, shingles in zip(*[c.to_pylist() for c in batch.columns]):
-            if row_step != step:
-                yield finish()
-                step, sides = row_step, ([], [])
-            sides[side].append((number, np.frombuffer(shingles, np.uint64)))
-    yield finish()
+def _comparison(read: Callable[[list[bytes]], Iterable[np.ndarray]]) -> Callable:
+    @gives_memory_back
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of each step, from rows (step, side, set, shingles) sorted by step."""
+        step, sides = None, ([], [])
+
+        def finish() -> pa.RecordBatch:
+            links = _links(*sides) if sides[0] and sides[1] else []
+            return pa.RecordBatch.from_arrays(
+                [pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            steps, which, numbers, rows = (column.to_pylist() for column in batch.columns)
+            for row_step, side, number, shingles in zip(steps, which, numbers, read(rows)):
+                if row_step != step:
+                    yield finish()
+                    step, sides = row_step, ([], [])
+                sides[side].append((number, shingles))
+        yield finish()
+
+    return compare
 
 
-def compare_blocks(left: DataFrame, right: DataFrame, shingles: DataFrame, name: str) -> DataFrame:
-    """Compare the sets of both sides of every ``step`` exactly; each side is a block of bounded size."""
+def compare_blocks(left: DataFrame, right: DataFrame, shingles: DataFrame, name: str,
+                   read: Callable[[list[bytes]], Iterable[np.ndarray]] = _stored_sets) -> DataFrame:
+    """Compare the sets of both sides of every ``step`` exactly; each side is a block of bounded size.
+
+    ``read`` makes the sorted sets of what the column ``shingles`` holds.
+    """
     rows = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
     rows = rows.join(shingles, "set").select("step", "side", "set", "shingles")
     return saved(rows.repartition("step").sortWithinPartitions("step")
-                 .mapInArrow(_compare, "a long, b long"), name)
+                 .mapInArrow(_comparison(read), "a long, b long"), name)
 
 
 def families(parents: DataFrame) -> DataFrame:
