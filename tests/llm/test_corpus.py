@@ -106,6 +106,20 @@ def test_similar_sets_share_the_signatures_that_both_require():
     assert len(np.intersect1d(a, b)) >= max(least_a, least_b)
 
 
+def test_texts_that_only_share_a_passage_are_not_sent_to_be_compared(spark):
+    passage = text_of(3, 60)
+    texts = [f"{passage} {text_of(40 + i, 90)}" for i in range(3)]
+    texts.append(edit(texts[0], 7, 3))      # the only one like another
+    sets = list(overlap.shingle_sets([text.encode() for text in texts]))
+    outlines = spark.createDataFrame([(i, len(s), overlap.outline(s).tobytes()) for i, s in enumerate(sets)],
+                                     "set long, n_shingles long, outline binary")
+    step = spark.createDataFrame([(step, i) for step in (1, 2) for i in range(4 - step)], "step long, set long")
+    visitors = spark.createDataFrame([(1, 3), (1, 1), (2, 2)], "step long, set long")
+    hosts, guests = overlap.promising(step, visitors, outlines)
+    assert [tuple(r) for r in hosts.collect()] == [(1, 0)]
+    assert [tuple(r) for r in guests.collect()] == [(1, 3)]
+
+
 def test_texts_of_a_million_words_are_compared(spark):
     words = [f"{i:x}" for i in range(1_060_000)]      # their sets share more signatures than 16 bits hold
     texts = [" ".join(words), " ".join(words[:-9]), "a text of its own here"]

@@ -7,13 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.overlap import BLOCK, compare_blocks, components, set_number, visits
 from wordtide.llm.tables import gives_memory_back, read_table, saved, text_or_empty
-from wordtide.llm.words import mix, shingle_sets
+from wordtide.llm.words import mix, packed, packed_shingle_sets, shingle_sets, unpacked
 
 PERMUTATIONS = 128
 BANDS = 32                     # of four rows each: pairs at 0.75 meet in some band, 99.999% of them
@@ -44,17 +43,6 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def packed(texts: pa.Array) -> pa.Array:
-    """Texts compressed one by one, for the way between executors: a third less than Spark's own blocks."""
-    pack = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([None if text is None else pack(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
-
-
-def unpacked(texts: list[bytes]) -> list[bytes]:
-    unpack = zstandard.ZstdDecompressor().decompress
-    return [unpack(text) for text in texts]
-
-
 def in_order_with_next(docs: DataFrame, near: DataFrame | None) -> DataFrame:
     """Deal texts out in id order so that every row meets the row after it.
 
@@ -166,10 +154,6 @@ def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), packed(batch.column(1))], ["set", "shingles"])
 
 
-def _shingles_of(texts: list[bytes]) -> Iterator[np.ndarray]:
-    return shingle_sets(unpacked(texts))
-
-
 def near_copies(docs: DataFrame) -> DataFrame:
     """Connect documents whose fingerprints share a band and whose shingle sets are alike.
 
@@ -211,14 +195,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     steps = members.where("set <> centre").select(
         F.xxhash64("centre", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("step"), "centre", "set").distinct()
     links = compare_blocks(steps.select("step", F.col("centre").alias("set")).distinct(),
-                           steps.select("step", "set").distinct(), shingles, "links-to-centres", _shingles_of)
+                           steps.select("step", "set").distinct(), shingles, "links-to-centres", packed_shingle_sets)
     joined = links.select(F.col("a").alias("centre"), F.col("b").alias("set"), F.lit(True).alias("found")).distinct()
     members = saved(members.join(joined, ["centre", "set"], "left").withColumn(
         "joined", F.col("found").isNotNull() | (F.col("set") == F.col("centre"))), "joined")
     sizes = members.select("family", "size", "parts").distinct()
     nothing = docs.sparkSession.createDataFrame([], "a long, b long")     # buckets meet within themselves only
     more = compare_blocks(*visits(members.select("family", "set", "part", "joined"), nothing, sizes),
-                          shingles, "links-left", _shingles_of)
+                          shingles, "links-left", packed_shingle_sets)
 
     roots = components(links.unionByName(more))
     named = documents.join(roots, F.col("set") == F.col("node"), "left") \

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.tables import gives_memory_back, read_table, saved, text_or_empty
-from wordtide.llm.words import mix, shingle_sets
+from wordtide.llm.words import mix, packed, packed_shingle_sets, shingle_sets
 
 PERCENT = 75                   # of the union that two linked documents share
 # Documents of 2^b to 2^(b+1) - 1 shingles form band b.
@@ -31,6 +31,7 @@ SPARE = 2                      # signatures kept beyond those that differences c
 SIGNATURES_SENT = 1 << 19      # signatures gathered before they are dealt out
 SIGNATURES_MET = 1 << 22       # signatures brought together at a time
 COMMON = 16                    # a signature of more families than this is common
+OUTLINE = 16                   # 64-bit words of a set's outline
 BLOCK = 1024                   # documents compared with as many others in one step
 
 
@@ -105,12 +106,21 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([number for _, number in sets], pa.int64())], ["doc_id", "n_shingles", "set"])
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """A small bitmap with a mark for every shingle: a mark that only one of two sets has is a difference."""
+    marks = np.zeros(64 * OUTLINE, np.uint8)
+    marks[(shingles % np.uint64(len(marks))).astype(np.int64)] = 1
+    return np.packbits(marks)
+
+
 @gives_memory_back
-def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outlined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        sets = [(len(s), outline(s)) for s in _sets(batch.column(1))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([s.tobytes() for s in _sets(batch.column(1))], pa.binary())],
-            ["set", "shingles"])
+            [batch.column(0), pa.array([n for n, _ in sets], pa.int64()),
+             pa.array([marks.tobytes() for _, marks in sets], pa.binary()), packed(batch.column(1))],
+            ["set", "n_shingles", "outline", "shingles"])
 
 
 # A signature with the set that has it, the set's band, and how many a similar set shares.
@@ -222,10 +232,6 @@ def _links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray
     return links
 
 
-def _stored_sets(rows: list[bytes]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(row, np.uint64) for row in rows)
-
-
 def _comparison(read: Callable[[list[bytes]], Iterable[np.ndarray]]) -> Callable:
     @gives_memory_back
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +256,7 @@ def _comparison(read: Callable[[list[bytes]], Iterable[np.ndarray]]) -> Callable
 
 
 def compare_blocks(left: DataFrame, right: DataFrame, shingles: DataFrame, name: str,
-                   read: Callable[[list[bytes]], Iterable[np.ndarray]] = _stored_sets) -> DataFrame:
+                   read: Callable[[list[bytes]], Iterable[np.ndarray]] = packed_shingle_sets) -> DataFrame:
     """Compare the sets of both sides of every ``step`` exactly; each side is a block of bounded size.
 
     ``read`` makes the sorted sets of what the column ``shingles`` holds.
@@ -326,6 +332,51 @@ def _neighbours(met: DataFrame, members: DataFrame) -> DataFrame:
             .where("count >= need_a AND count >= need_b").select("a", "b").distinct())
 
 
+@gives_memory_back
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of each step that may be linked with one of the other side, from rows sorted by step."""
+    step, sides = None, ([], [])
+
+    def finish() -> pa.RecordBatch:
+        found = []
+        if sides[0] and sides[1]:
+            numbers, sizes = (np.array([row[i] for row in sides[0]]) for i in (0, 1))
+            marks = np.frombuffer(b"".join(row[2] for row in sides[0]), np.uint64).reshape(-1, OUTLINE)
+            promise = np.zeros(len(marks), bool)
+            for number, size, other in sides[1]:
+                differences = np.bitwise_count(marks ^ np.frombuffer(other, np.uint64)).sum(axis=1, dtype=np.int64)
+                may = ((100 + PERCENT) * differences <= (100 - PERCENT) * (sizes + size)) & (numbers != number)
+                if may.any():
+                    promise |= may
+                    found.append((1, number))
+            found += [(0, number) for number in numbers[promise].tolist()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([step] * len(found), pa.int64()), pa.array([side for side, _ in found], pa.int32()),
+             pa.array([number for _, number in found], pa.int64())], ["step", "side", "set"])
+
+    for batch in batches:
+        for row_step, side, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            if row_step != step:
+                yield finish()
+                step, sides = row_step, ([], [])
+            sides[side].append(row)
+    yield finish()
+
+
+def promising(left: DataFrame, right: DataFrame, outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of all steps without the sets that cannot be linked there.
+
+    Linked sets differ in a seventh of their summed sizes at most, and every mark
+    that only one of two outlines has is a difference, so no link is lost.  Texts
+    that merely share a passage part here, before any text moves.
+    """
+    rows = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
+    rows = rows.join(outlines, "set").select("step", "side", "set", "n_shingles", "outline")
+    rows = saved(rows.repartition("step").sortWithinPartitions("step")
+                 .mapInArrow(_promising, "step long, side int, set long"), "promising")
+    return tuple(rows.where(F.col("side") == side).select("step", "set") for side in (0, 1))
+
+
 def visits(members: DataFrame, pairs: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides of the steps that compare sets with whole families.
 
@@ -385,7 +436,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .unionByName(members.where("set <> family").select("family")).distinct())
     wanted = members.join(touched, "family", "left_semi").join(sets, "set").select("set", "first_id")
     shingles = saved(texts.join(wanted, F.col("doc_id") == F.col("first_id")).dropDuplicates(["set"])
-                  .select("set", "text").mapInArrow(shingle_rows, "set long, shingles binary"), "shingles-met")
+                  .select("set", "text").mapInArrow(
+                      _outlined_texts, "set long, n_shingles long, outline binary, shingles binary"), "texts-met")
+    outlines = shingles.drop("shingles")
 
     children = parents.where("set <> root")
     steps = children.join(children.groupBy("root").count(), "root").select(
@@ -401,7 +454,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("size"))
     members = saved(members.join(sizes, "family")
                     .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts"))), "blocks")
-    more = compare_blocks(*visits(members, pairs, sizes), shingles, "links-left")
+    more = compare_blocks(*promising(*visits(members, pairs, sizes), outlines), shingles, "links-left")
 
     named = links.unionByName(more)
     for side in ("a", "b"):
