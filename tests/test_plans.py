@@ -1,5 +1,6 @@
 """Steps that must stay light on large topics, seen in their plans."""
 
+from wordtide.operators.spelling import nearest_words
 from wordtide.operators.watching import first_alerts
 
 from .conftest import at
@@ -19,3 +20,11 @@ def test_standing_alerts_read_the_occurrences_once(spark, capsys):
     alerts = first_alerts(words, requests)
     assert plan_of(alerts, capsys).count("Exchange") < 30
     assert [(r["watch_id"], r["cnt"]) for r in alerts.collect()] == [(1, 12)]
+
+
+def test_far_words_take_the_best_of_a_block_without_listing_pairs(spark, capsys):
+    words = spark.createDataFrame([("zzzzzzzz",)], "word string")
+    known = spark.createDataFrame([("abcd", 3), ("abcz", 1), ("", 9)], "word string, cnt long")
+    nearest = nearest_words(words, known)
+    assert "array_min" in plan_of(nearest, capsys)
+    assert [tuple(r) for r in nearest.collect()] == [("zzzzzzzz", "abcz", 7, 1)]

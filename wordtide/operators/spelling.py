@@ -72,7 +72,11 @@ def nearest_words(words: DataFrame, known: DataFrame) -> DataFrame:
            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     own = F.char_length("word")
     reach = own + F.greatest(own, F.lit(size["shortest"] or 0))
-    pairs = (far.join(known.withColumn("block", F.pmod(F.xxhash64("known"), F.lit(blocks)).cast("int")), "block")
-             .where(F.char_length("known") <= reach)
-             .withColumn("distance", F.levenshtein("word", "known")))
-    return close.unionByName(_nearest(pairs))
+    # Each word takes the best of a block at once: pairs are never listed.
+    members = (known.groupBy(F.pmod(F.xxhash64("known"), F.lit(blocks)).cast("int").alias("block"))
+               .agg(F.collect_list(F.struct("known", "cnt")).alias("members")))
+    distances = F.transform(F.filter("members", lambda m: F.char_length(m["known"]) <= reach), lambda m: F.struct(
+        F.levenshtein(F.col("word"), m["known"]).alias("distance"), (-m["cnt"]).alias("less"), m["known"].alias("known")))
+    best = far.join(members, "block").select("word", F.array_min(distances).alias("best")).where("best IS NOT NULL")
+    return close.unionByName(_nearest(best.select(
+        "word", "best.distance", "best.known", (-F.col("best.less")).alias("cnt"))))
