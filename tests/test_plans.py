@@ -1,5 +1,6 @@
 """Steps that must stay light on large topics, seen in their plans."""
 
+from wordtide.operators.counts import session_count
 from wordtide.operators.spelling import nearest_words
 from wordtide.operators.watching import first_alerts
 
@@ -12,6 +13,13 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_sessions_are_built_without_sorting_every_occurrence(spark, capsys):
+    words = spark.createDataFrame([("a", at(0), False, 0), ("a", at(20_000), False, 0), ("a", at(40_001), False, 0)],
+                                  "word string, ts timestamp, is_dropped boolean, lateness_ms long")
+    assert "MergingSessions" not in plan_of(session_count(words), capsys)
+    assert sorted(r["cnt"] for r in session_count(words).collect()) == [1, 2]
+
+
 def test_standing_alerts_read_the_occurrences_once(spark, capsys):
     words = spark.createDataFrame([("a", at(i)) for i in range(12)], "word string, ts timestamp")
     requests = spark.createDataFrame([(1, "total", "a", None, None, None, at(0))],

@@ -71,8 +71,11 @@ def _reported(rows: DataFrame, order: list[str], report_path: str | None) -> Dat
 
 def all_sessions(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     """Every session with its report line and alert flag; report lines go to a text sink."""
-    out = rd.with_session_report(word_session_counts(spark, root))
-    return _reported(out, ["word", "session_start"], report_path)
+    sessions = stored(word_session_counts(spark, root), "sessions")
+    # The lines are made after sorting: they are longer than the sessions.
+    rd.write_report(rd.with_session_report(sessions.orderBy("word", "session_start")),
+                    report_path or new_folder(spark, "report"))
+    return rd.with_session_report(sessions)
 
 
 def session_gap_sensitivity(spark: SparkSession, root: str, gaps: tuple[int, ...] = SESSION_GAPS) -> DataFrame:
