@@ -3,6 +3,7 @@
 from wordtide.operators.counts import session_count
 from wordtide.operators.spelling import nearest_words
 from wordtide.operators.watching import first_alerts
+from wordtide.store.counts import bursts
 
 from .conftest import at
 
@@ -17,6 +18,7 @@ def test_sessions_are_built_without_sorting_every_occurrence(spark, capsys):
     words = spark.createDataFrame([("a", at(0), False, 0), ("a", at(20_000), False, 0), ("a", at(40_001), False, 0)],
                                   "word string, ts timestamp, is_dropped boolean, lateness_ms long")
     assert "MergingSessions" not in plan_of(session_count(words), capsys)
+    assert "MergingSessions" not in plan_of(bursts(words), capsys)
     assert sorted(r["cnt"] for r in session_count(words).collect()) == [1, 2]
 
 
