@@ -102,16 +102,14 @@ def session_gap_sensitivity(spark: SparkSession, root: str, gaps: tuple[int, ...
 def session_alert_sources(spark: SparkSession, root: str) -> DataFrame:
     """The sources whose lines pushed a word's latest session above the threshold.
 
-    Occurrences are counted per source and time before they meet the sessions,
-    so a frequent word sends few rows.
+    Alerts are few, so they are found first; only occurrences within them are counted.
     """
-    occurrences = (tok.tokenize(records(spark, root), "key")
-                   .groupBy("word", "key", "ts", "partition", "offset").agg(F.count("*").alias("cnt"))
-                   .groupBy("word", "key", "ts").agg(F.count("*").alias("records"), F.sum("cnt").alias("cnt")))
-    return (occurrences.join(session_alerts(spark, root).drop("cnt"), "word")
+    alerts = stored(session_alerts(spark, root).drop("cnt"), "session-alerts")
+    return (tok.tokenize(records(spark, root), "key").join(alerts, "word")
             .where(F.col("ts").between(F.col("session_start"), F.col("session_end")))
+            .groupBy("word", "key", "session_start", "ts", "partition", "offset").agg(F.count("*").alias("cnt"))
             .groupBy("word", decode_utf8("key").alias("source"), "session_start")
-            .agg(F.sum("records").alias("records"), F.sum("cnt").alias("cnt")))
+            .agg(F.count("*").alias("records"), F.sum("cnt").alias("cnt")))
 
 
 def _source_tokens(spark: SparkSession, root: str) -> DataFrame:
