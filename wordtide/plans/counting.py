@@ -158,9 +158,14 @@ def window_range_monitor(spark: SparkSession, root: str, report_path: str | None
     return _reported(out, ["watch_id", "window_start"], report_path)
 
 
+def _requested_sessions(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Sessions of the requested words only."""
+    return cnt.session_count(_words(spark, root).join(requests.select("word").distinct(), "word", "left_semi"))
+
+
 def latest_session_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "session")
-    sessions = cnt.session_count(_words(spark, root))
+    sessions = _requested_sessions(spark, root, requests)
     out = rd.latest_session_lookup(sessions, requests)
     return _reported(out, ["watch_id"], report_path)
 
@@ -180,5 +185,5 @@ def standing_watch_alerts(spark: SparkSession, root: str, report_path: str | Non
 
 def fetch_word_sessions(spark: SparkSession, root: str) -> DataFrame:
     requests = rd.requests_of(watch(spark, root), "session")
-    sessions = cnt.session_count(_words(spark, root))
+    sessions = _requested_sessions(spark, root, requests)
     return rd.fetch_sessions(sessions, requests).orderBy("watch_id", "session_start")
