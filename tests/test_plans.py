@@ -1,11 +1,14 @@
 """Steps that must stay light on large topics, seen in their plans."""
 
+from wordtide.operators import slots
 from wordtide.operators.counts import session_count
+from wordtide.operators.offsets import split_at_resume
 from wordtide.operators.spelling import nearest_words
 from wordtide.operators.watching import first_alerts
-from wordtide.store.counts import bursts
+from wordtide.plans import counting, recovery
+from wordtide.store.counts import WINDOWS, StoredCounts, bursts
 
-from .conftest import at
+from .conftest import at, record
 
 
 def plan_of(rows, capsys) -> str:
@@ -38,3 +41,24 @@ def test_far_words_take_the_best_of_a_block_without_listing_pairs(spark, capsys)
     nearest = nearest_words(words, known)
     assert "array_min" in plan_of(nearest, capsys)
     assert [tuple(r) for r in nearest.collect()] == [("zzzzzzzz", "abcz", 7, 1)]
+
+
+def topic(make_records, folder) -> str:
+    """A folder with a topic of two partitions; its lines are made up for the test."""
+    lines = [("b a a", 0), ("a", 15_000), ("c, a", 40_000), ("b", 90_000)]
+    rows = [record(line, ms, partition=p, offset=i) for p in (0, 1) for i, (line, ms) in enumerate(lines)]
+    make_records(rows).write.parquet(f"{folder}/line_records.parquet")
+    return str(folder)
+
+
+def moves_by_word(rows, capsys) -> int:
+    return plan_of(rows, capsys).count("hashpartitioning(word#")
+
+
+def test_stored_windows_are_built_where_the_words_are(spark, capsys, tmp_path):
+    words = spark.createDataFrame([("t", 0, 0, "a", at(0), False, 0)],
+                                  "topic string, partition int, block long, word string, ts timestamp, "
+                                  "is_dropped boolean, lateness_ms long")
+    counts = StoredCounts(spark, str(tmp_path))
+    windows = counts._with_bucket(bursts(words).select("word", "window_start", "cnt"))
+    assert moves_by_word(counts._combined(WINDOWS, windows, {}), capsys) == 1
