@@ -62,3 +62,12 @@ def test_stored_windows_are_built_where_the_words_are(spark, capsys, tmp_path):
     counts = StoredCounts(spark, str(tmp_path))
     windows = counts._with_bucket(bursts(words).select("word", "window_start", "cnt"))
     assert moves_by_word(counts._combined(WINDOWS, windows, {}), capsys) == 1
+
+
+def test_sessions_move_words_once(spark, make_records, capsys, tmp_path, monkeypatch):
+    monkeypatch.setattr(slots, "LEAST_TOGETHER", 1)     # several tasks for a small topic
+    sessions = counting.word_session_counts(spark, topic(make_records, tmp_path))
+    assert moves_by_word(sessions, capsys) == 1
+    found = sorted((r["word"], r["session_start"], r["session_end"], r["cnt"]) for r in sessions.collect())
+    assert found == [("a", at(0), at(15_000), 6), ("a", at(40_000), at(40_000), 2), ("b", at(0), at(0), 2),
+                     ("b", at(90_000), at(90_000), 2), ("c", at(40_000), at(40_000), 2)]

@@ -10,6 +10,7 @@ from wordtide.operators import counts as cnt
 from wordtide.operators import readers as rd
 from wordtide.operators import records as rec
 from wordtide.operators import tokens as tok
+from wordtide.operators.slots import topic_sessions, topic_slots
 from wordtide.operators.watching import alert_line, first_alerts
 from wordtide.plans.base import records, watch
 from wordtide.session import new_folder, stored
@@ -35,7 +36,7 @@ def hourly_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_session_counts(spark: SparkSession, root: str) -> DataFrame:
-    return cnt.session_count(_words(spark, root))
+    return topic_sessions(records(spark, root))
 
 
 def latest_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +161,7 @@ def window_range_monitor(spark: SparkSession, root: str, report_path: str | None
 
 def _requested_sessions(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
     """Sessions of the requested words only."""
-    return cnt.session_count(_words(spark, root).join(requests.select("word").distinct(), "word", "left_semi"))
+    return topic_sessions(records(spark, root), requests)
 
 
 def latest_session_monitor(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from wordtide.operators import sketches as sk
 from wordtide.operators import tokens as tok
 from wordtide.operators import trends as tr
 from wordtide.operators.bursts import busiest_spans
+from wordtide.operators.slots import topic_sessions
 from wordtide.operators.spelling import nearest_words
 from wordtide.plans.base import records, watch
 from wordtide.session import stored
@@ -36,7 +37,7 @@ def top_words_per_window(spark: SparkSession, root: str, n: int = 10) -> DataFra
 
 
 def session_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return tr.session_size_histogram(cnt.session_count(_words(spark, root)))
+    return tr.session_size_histogram(topic_sessions(records(spark, root)))
 
 
 def vocabulary_growth_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +111,7 @@ def approx_watch_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_session_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    q = sk.quantiles(cnt.session_count(_words(spark, root)), "cnt", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+    q = sk.quantiles(topic_sessions(records(spark, root)), "cnt", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select(F.col("_n").alias("sessions"), F.col("_max").cast("long").alias("max_cnt"),
                     "p50", "p90", "p99")
 
