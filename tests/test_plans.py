@@ -71,3 +71,10 @@ def test_sessions_move_words_once(spark, make_records, capsys, tmp_path, monkeyp
     found = sorted((r["word"], r["session_start"], r["session_end"], r["cnt"]) for r in sessions.collect())
     assert found == [("a", at(0), at(15_000), 6), ("a", at(40_000), at(40_000), 2), ("b", at(0), at(0), 2),
                      ("b", at(90_000), at(90_000), 2), ("c", at(40_000), at(40_000), 2)]
+
+
+def test_longer_gaps_chain_sessions_where_the_words_are(spark, make_records, capsys, tmp_path, monkeypatch):
+    monkeypatch.setattr(slots, "LEAST_TOGETHER", 1)
+    gaps = counting.session_gap_sensitivity(spark, topic(make_records, tmp_path))
+    assert moves_by_word(gaps, capsys) == 1
+    assert {r["gap_seconds"]: r["sessions"] for r in gaps.collect()} == {10: 6, 20: 5, 60: 4}

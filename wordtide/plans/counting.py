@@ -84,7 +84,7 @@ def session_gap_sensitivity(spark: SparkSession, root: str, gaps: tuple[int, ...
 
     Sessions of the shortest gap are built once; longer gaps only chain them further.
     """
-    shortest = cnt.local_sessions(_words(spark, root), "word", gap_seconds=min(gaps))
+    shortest = topic_slots(records(spark, root), seconds=min(gaps)).drop("slot")
     every = shortest.withColumn("gap_seconds", F.explode(F.array(*[F.lit(g) for g in gaps])))
     sessions = cnt.merge_intervals(every, ["gap_seconds", "word"], ["cnt"], gap_seconds=F.col("gap_seconds"))
     length = F.unix_millis("session_end") - F.unix_millis("session_start")
