@@ -78,3 +78,9 @@ def test_longer_gaps_chain_sessions_where_the_words_are(spark, make_records, cap
     gaps = counting.session_gap_sensitivity(spark, topic(make_records, tmp_path))
     assert moves_by_word(gaps, capsys) == 1
     assert {r["gap_seconds"]: r["sessions"] for r in gaps.collect()} == {10: 6, 20: 5, 60: 4}
+
+
+def test_backfill_writes_results_only(spark, make_records, tmp_path):
+    recovery.word_count_backfill(spark, topic(make_records, tmp_path), out=str(tmp_path / "out"))
+    version = next((tmp_path / "out").glob("v-*"))
+    assert sorted(p.name for p in version.iterdir()) == ["dropped", "sessions", "totals", "windows"]
