@@ -84,3 +84,16 @@ def test_backfill_writes_results_only(spark, make_records, tmp_path):
     recovery.word_count_backfill(spark, topic(make_records, tmp_path), out=str(tmp_path / "out"))
     version = next((tmp_path / "out").glob("v-*"))
     assert sorted(p.name for p in version.iterdir()) == ["dropped", "sessions", "totals", "windows"]
+
+
+def test_records_stay_in_place_when_split_at_the_resume_point(spark, make_records, capsys):
+    records = make_records([record("a", offset=i) for i in range(4)])
+    resume = spark.createDataFrame([("text-lines-in", 0, 3)], "topic string, partition int, resume_offset long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")     # as if the tables were large
+    try:
+        before, after = split_at_resume(records, resume)
+        assert "SortMergeJoin" not in plan_of(before, capsys)
+        assert (before.count(), after.count()) == (3, 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
