@@ -120,6 +120,28 @@ def test_texts_that_only_share_a_passage_are_not_sent_to_be_compared(spark):
     assert [tuple(r) for r in guests.collect()] == [(1, 3)]
 
 
+def test_outlines_travel_in_larger_blocks_than_texts(spark, monkeypatch):
+    host = spark.range(3000).selectExpr("1L AS family", "id AS set", "true AS joined", "0L AS part")
+    guests = spark.range(3000, 5000).selectExpr("2L AS family", "id AS set", "true AS joined", "0L AS part")
+    sizes = spark.createDataFrame([(1, 1, 3000), (2, 1, 2000)], "family long, parts long, size long")
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    monkeypatch.setattr("wordtide.llm.overlap.saved", lambda rows, name: rows)
+    hosts, visitors = overlap.visits(host.unionByName(guests), pairs, sizes, overlap.OUTLINES)
+    assert (hosts.count(), visitors.count()) == (3000, 2000)      # each set is sent once
+
+    # Alike in pairs (i, 10 + i): what may be linked meets, in steps no larger than texts allow.
+    monkeypatch.setattr(overlap, "BLOCK", 2)
+    marks = [overlap.outline(next(overlap.shingle_sets([text_of(i, 40).encode()]))).tobytes() for i in range(7)]
+    rows = [(5, side, 10 * side + i, 36, marks[i]) for side in (0, 1) for i in range(7)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["step", "side", "set", "n", "outline"])
+    steps = {}
+    for found in overlap._promising(iter([batch])):
+        for step, side, number in zip(*(c.to_pylist() for c in found.columns)):
+            steps.setdefault(step, ([], []))[side].append(number)
+    assert len(steps) == 16 and all(len(side) <= 2 for sides in steps.values() for side in sides)
+    assert all(any(i in left and 10 + i in right for left, right in steps.values()) for i in range(7))
+
+
 def test_texts_of_a_million_words_are_compared(spark):
     words = [f"{i:x}" for i in range(1_060_000)]      # their sets share more signatures than 16 bits hold
     texts = [" ".join(words), " ".join(words[:-9]), "a text of its own here"]

@@ -33,6 +33,7 @@ SIGNATURES_MET = 1 << 22       # signatures brought together at a time
 COMMON = 16                    # a signature of more families than this is common
 OUTLINE = 16                   # 64-bit words of a set's outline
 BLOCK = 1024                   # documents compared with as many others in one step
+OUTLINES = 1 << 14             # outlines compared with as many others: they are far smaller than documents
 
 
 @lru_cache(maxsize=64)
@@ -332,27 +333,42 @@ def _neighbours(met: DataFrame, members: DataFrame) -> DataFrame:
             .where("count >= need_a AND count >= need_b").select("a", "b").distinct())
 
 
+# Keeps the numbers of a new step apart, for a set's number does not depend on their order.
+_PLACES = mix(np.arange(1, 4, dtype=np.uint64))
+
+
 @gives_memory_back
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sets of each step that may be linked with one of the other side, from rows sorted by step."""
+    """The sets of each step that may be linked with one of the other side, from rows sorted by step.
+
+    Steps with more than ``BLOCK`` of them on a side are split; all of them still meet.
+    """
     step, sides = None, ([], [])
 
     def finish() -> pa.RecordBatch:
         found = []
         if sides[0] and sides[1]:
-            numbers, sizes = (np.array([row[i] for row in sides[0]]) for i in (0, 1))
-            marks = np.frombuffer(b"".join(row[2] for row in sides[0]), np.uint64).reshape(-1, OUTLINE)
-            promise = np.zeros(len(marks), bool)
+            hosts = sorted(sides[0], key=lambda row: row[1])
+            numbers, sizes = (np.array([row[i] for row in hosts]) for i in (0, 1))
+            marks = np.frombuffer(b"".join(row[2] for row in hosts), np.uint64).reshape(-1, OUTLINE)
+            promise, visitors = np.zeros(len(marks), bool), []
             for number, size, other in sides[1]:
-                differences = np.bitwise_count(marks ^ np.frombuffer(other, np.uint64)).sum(axis=1, dtype=np.int64)
-                may = ((100 + PERCENT) * differences <= (100 - PERCENT) * (sizes + size)) & (numbers != number)
+                # No set links with one of less than three quarters of its size.
+                near = slice(*np.searchsorted(sizes, [-(-PERCENT * size // 100), 100 * size // PERCENT + 1]))
+                differences = np.bitwise_count(marks[near] ^ np.frombuffer(other, np.uint64)).sum(axis=1, dtype=np.int64)
+                may = ((100 + PERCENT) * differences <= (100 - PERCENT) * (sizes[near] + size)) & (numbers[near] != number)
                 if may.any():
-                    promise |= may
-                    found.append((1, number))
-            found += [(0, number) for number in numbers[promise].tolist()]
+                    promise[near] |= may
+                    visitors.append(number)
+            hosts = numbers[promise].tolist()
+            for i in range(0, len(hosts), BLOCK):
+                for j in range(0, len(visitors), BLOCK):
+                    part = set_number(np.array([step, i, j], np.int64).view(np.uint64) + _PLACES) if i or j else step
+                    found += [(part, 0, number) for number in hosts[i:i + BLOCK]]
+                    found += [(part, 1, number) for number in visitors[j:j + BLOCK]]
         return pa.RecordBatch.from_arrays(
-            [pa.array([step] * len(found), pa.int64()), pa.array([side for side, _ in found], pa.int32()),
-             pa.array([number for _, number in found], pa.int64())], ["step", "side", "set"])
+            [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int64()))],
+            ["step", "side", "set"])
 
     for batch in batches:
         for row_step, side, *row in zip(*(column.to_pylist() for column in batch.columns)):
@@ -377,13 +393,14 @@ def promising(left: DataFrame, right: DataFrame, outlines: DataFrame) -> tuple[D
     return tuple(rows.where(F.col("side") == side).select("step", "set") for side in (0, 1))
 
 
-def visits(members: DataFrame, pairs: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def visits(members: DataFrame, pairs: DataFrame, sizes: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Both sides of the steps that compare sets with whole families.
 
     A set visits its own family if links do not join it yet; of two neighbouring
     families, the sets of the smaller one visit the larger.  Visitors go in
     blocks from part to part of a family, so a part is sent once for each block
-    of visitors, not for each of its neighbours.
+    of visitors, not for each of its neighbours.  What is sent grows with the product
+    of two families over the size of a ``block``, which outlines allow to be larger.
     """
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("family").alias(side), F.col("size").alias(f"size_{side}")), side)
@@ -393,7 +410,7 @@ def visits(members: DataFrame, pairs: DataFrame, sizes: DataFrame) -> tuple[Data
     visitors = (members.select("family", "set").join(hosts, "family").select(F.col("host").alias("family"), "set")
                 .unionByName(members.where("NOT joined").select("family", "set")))
     visitors = saved(visitors, "visitors")
-    expected = visitors.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")) \
+    expected = visitors.groupBy("family").agg(F.ceil(F.count("*") / block).alias("blocks")) \
         .join(sizes, "family").select("family", "blocks", "parts")
     visitors = (visitors.join(expected, "family")
                 .withColumn("block", F.pmod(F.xxhash64("set", F.lit("visitor")), F.col("blocks")))
@@ -451,10 +468,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = families(parents.join(joined, "set", "left").select(
         "set", "root", (F.col("found").isNotNull() | (F.col("set") == F.col("root"))).alias("joined"))) \
         .withColumnRenamed("root", "family").join(touched, "family", "left_semi")
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("size"))
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / OUTLINES).alias("parts"), F.count("*").alias("size"))
     members = saved(members.join(sizes, "family")
                     .withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts"))), "blocks")
-    more = compare_blocks(*promising(*visits(members, pairs, sizes), outlines), shingles, "links-left")
+    more = compare_blocks(*promising(*visits(members, pairs, sizes, OUTLINES), outlines), shingles, "links-left")
 
     named = links.unionByName(more)
     for side in ("a", "b"):
