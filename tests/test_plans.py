@@ -1,8 +1,11 @@
 """Steps that must stay light on large topics, seen in their plans."""
 
+from pyspark.sql import functions as F
+
 from wordtide.operators import slots
 from wordtide.operators.counts import session_count
 from wordtide.operators.offsets import split_at_resume
+from wordtide.operators.records import arrivals
 from wordtide.operators.spelling import nearest_words
 from wordtide.operators.watching import first_alerts
 from wordtide.plans import counting, recovery
@@ -73,6 +76,13 @@ def test_sessions_move_words_once(spark, make_records, capsys, tmp_path, monkeyp
                      ("b", at(90_000), at(90_000), 2), ("c", at(40_000), at(40_000), 2)]
 
 
+def test_arrived_records_are_dealt_evenly(spark, make_records):
+    base = make_records([record("a")]).drop("partition", "offset")
+    records = spark.range(1 << 15).selectExpr("CAST(id % 2 AS INT) AS partition", "id DIV 2 AS offset").crossJoin(base)
+    arrived = arrivals(records, [], "value", tasks=4)
+    assert [r["count"] for r in arrived.groupBy(F.spark_partition_id()).count().collect()] == [1 << 13] * 4
+
+
 def test_longer_gaps_chain_sessions_where_the_words_are(spark, make_records, capsys, tmp_path, monkeypatch):
     monkeypatch.setattr(slots, "LEAST_TOGETHER", 1)
     gaps = counting.session_gap_sensitivity(spark, topic(make_records, tmp_path))
