@@ -83,6 +83,13 @@ def test_arrived_records_are_dealt_evenly(spark, make_records):
     assert [r["count"] for r in arrived.groupBy(F.spark_partition_id()).count().collect()] == [1 << 13] * 4
 
 
+def test_sessions_are_chained_in_smaller_tasks_than_records(spark, make_records, monkeypatch):
+    monkeypatch.setattr(slots, "tasks_for", lambda records: 3)
+    sessions = slots.topic_sessions(make_records([record("a b c", ms=i, offset=i) for i in range(4)]))
+    assert sessions.rdd.getNumPartitions() == 6
+    assert sorted((r["word"], r["cnt"]) for r in sessions.collect()) == [("a", 4), ("b", 4), ("c", 4)]
+
+
 def test_longer_gaps_chain_sessions_where_the_words_are(spark, make_records, capsys, tmp_path, monkeypatch):
     monkeypatch.setattr(slots, "LEAST_TOGETHER", 1)
     gaps = counting.session_gap_sensitivity(spark, topic(make_records, tmp_path))
