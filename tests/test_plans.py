@@ -83,6 +83,13 @@ def test_arrived_records_are_dealt_evenly(spark, make_records):
     assert [r["count"] for r in arrived.groupBy(F.spark_partition_id()).count().collect()] == [1 << 13] * 4
 
 
+def test_a_large_topic_is_not_held_in_memory_to_deal_its_records(spark, make_records):
+    records = make_records([record("a b", ms=i, offset=i) for i in range(4)])
+    arrived = arrivals(records, [], "value", tasks=1000)
+    assert arrived.rdd.getNumPartitions() == 200
+    assert sorted(r["offset"] for r in arrived.collect()) == [0, 1, 2, 3]
+
+
 def test_sessions_are_chained_in_smaller_tasks_than_records(spark, make_records, monkeypatch):
     monkeypatch.setattr(slots, "tasks_for", lambda records: 3)
     sessions = slots.topic_sessions(make_records([record("a b c", ms=i, offset=i) for i in range(4)]))
